@@ -197,38 +197,52 @@ def sales_corrections(sales: DataFrame) -> DataFrame:
     )
 
 
+def key_dictionary(df: DataFrame, column: str) -> DataFrame:
+    """Distinct values of a text column with their canonical key.
+
+    The Unicode step runs in Python, so it is applied to the distinct values
+    (a dictionary far smaller than the rows), not to every row.
+    """
+    return (df.select(F.col(column).alias("raw")).where(F.col("raw").isNotNull()).distinct()
+            .select("raw", canonical_key(F.col("raw")).alias("key")))
+
+
+def with_key(df: DataFrame, column: str, key_name: str) -> DataFrame:
+    """``df`` plus the canonical key of ``column`` (NULL stays NULL), by a join on the raw text."""
+    keys = key_dictionary(df, column).withColumnRenamed("raw", column).withColumnRenamed("key", key_name)
+    return df.join(keys, column, "left")
+
+
 def normalize_sales_text(sales: DataFrame) -> DataFrame:
     """Canonical product, region and email keys per stored version."""
-    return (
-        sales.select("transaction_id", "ingested_at", "product", "region", "customer_email")
-        .dropDuplicates(["transaction_id", "ingested_at"])
-        .select(
-            "transaction_id",
-            "ingested_at",
-            canonical_key(F.col("product")).alias("product_key"),
-            canonical_key(F.col("region")).alias("region_key"),
-            canonical_key(F.col("customer_email")).alias("email_key"),
-        )
-    )
+    rows = (sales.select("transaction_id", "ingested_at", "product", "region", "customer_email")
+            .dropDuplicates(["transaction_id", "ingested_at"]))
+    rows = with_key(rows, "product", "product_key")
+    rows = with_key(rows, "region", "region_key")
+    rows = with_key(rows, "customer_email", "email_key")
+    return rows.select("transaction_id", "ingested_at", "product_key", "region_key", "email_key")
 
 
 def clean_product_revenue(current: DataFrame) -> DataFrame:
     """Revenue, units and sales per canonical product over current versions.
 
-    The share divides by the grand total of the (small) per-product result,
-    taken as a scalar subquery instead of a join.
+    Rows are first aggregated per stored product text (a partial aggregate,
+    no Python), then the few distinct texts get their canonical key and are
+    re-aggregated per key. The share divides by the grand total of the small
+    per-key result, taken as a scalar subquery instead of a join.
     """
-    per_key = (
-        current.select(canonical_key(F.col("product")).alias("product_key"), "revenue", "quantity")
-        .groupBy("product_key")
-        .agg(
-            F.count(F.lit(1)).alias("sales"),
-            round_half_up(F.sum("revenue"), 2).alias("total_revenue"),
-            F.sum("quantity").alias("total_quantity"),
-        )
-    )
+    per_raw = current.groupBy(F.col("product").alias("raw")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("revenue").alias("revenue"),
+        F.count("revenue").alias("revenue_rows"),
+        F.sum("quantity").alias("quantity"))
+    keyed = per_raw.select(canonical_key(F.col("raw")).alias("product_key"), "sales", "revenue",
+                           "revenue_rows", "quantity")
+    per_key = keyed.groupBy("product_key").agg(
+        F.sum("sales").cast("long").alias("sales"),
+        F.when(F.sum("revenue_rows") > 0, round_half_up(F.sum("revenue"), 2)).alias("total_revenue"),
+        F.sum("quantity").cast("long").alias("total_quantity"))
     grand = per_key.select(F.sum("total_revenue")).scalar()
     share = F.when(grand.isNull() | (grand == 0), F.lit(None).cast("double")).otherwise(
-        round_half_up(F.col("total_revenue") / grand, 4)
-    )
+        round_half_up(F.col("total_revenue") / grand, 4))
     return per_key.select("product_key", "sales", "total_revenue", "total_quantity", share.alias("share"))

@@ -1,8 +1,8 @@
 """Loading the incoming sales feed: validate, stage, quarantine, merge.
 
-Staged and quarantined rows are written partitioned by ``batch_date`` with
-dynamic partition overwrite, so re-running a batch replaces that batch's
-partitions instead of adding rows twice. The merged table is written to a new
+Staged and quarantined rows are written partitioned by batch month with
+dynamic partition overwrite, so re-running a batch replaces its month's
+partition instead of adding rows twice. The merged table is written to a new
 version folder named by the feed batches it applied, so a restart after a stop
 rewrites the same version rather than applying a batch twice.
 """
@@ -17,9 +17,20 @@ from tablelens.operators import sales
 from tablelens.sources.tables import job_dir, read_table
 
 
-def _write_by_batch(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_date").parquet(path))
+def _write_by_batch(df: DataFrame, path: str, files_per_month: int = 1) -> None:
+    """Replace the batch months present in ``df`` at ``path``, leaving other months as they are.
+
+    The input holds every batch of the months it touches (the whole feed), so
+    re-running a batch rewrites its month with the same rows. Partitioning by
+    month keeps the folder count small (a daily folder costs a file-system
+    commit each); rows are shuffled by month and a hash bucket so each month
+    gets ``files_per_month`` files rather than one per task.
+    """
+    month = F.trunc("batch_date", "month").alias("batch_month")
+    spread = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_month))
+    (df.withColumn("batch_month", month).repartition("batch_month", spread)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_month").parquet(path))
 
 
 def stage_feed(spark: SparkSession, data_dir: str) -> tuple[str, str]:

@@ -237,3 +237,77 @@ def data_quality_run(spark: SparkSession, data_dir: str, model=None, run_id: str
         bl.save_baselines(spark.read.parquet(run_dir + "/profile"), store_path, saved_at).write.mode(
             "overwrite").parquet(marker)
     return spark.read.parquet(summary_path)
+
+
+# Plain-SQL statements of some of the checks above, over views named after the tables.
+PROFILE_NULLS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"CASE WHEN COUNT(*) = 0 THEN 0.0 ELSE ROUND(COUNT(*) FILTER (WHERE {c} IS NULL) / COUNT(*), 4) END AS null_rate "
+    f"FROM sales_transactions"
+    for c in ["transaction_id", "order_date", "product", "region", "revenue", "quantity",
+              "customer_email", "ingested_at"])
+
+KEY_INTEGRITY_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, COUNT(*) AS rows, COUNT(*) - COUNT(transaction_id) AS null_keys,
+       COUNT(DISTINCT transaction_id) AS distinct_keys,
+       COUNT(transaction_id) - COUNT(DISTINCT transaction_id) AS duplicate_rows,
+       MIN(transaction_id) AS min_key, MAX(transaction_id) AS max_key,
+       COALESCE(MAX(transaction_id) - MIN(transaction_id) + 1 - COUNT(DISTINCT transaction_id), 0) AS gaps,
+       COUNT(transaction_id) = COUNT(DISTINCT transaction_id) AS is_unique,
+       COALESCE(MAX(transaction_id) - MIN(transaction_id) + 1 - COUNT(DISTINCT transaction_id), 0) = 0 AS is_gap_free,
+       COUNT(*) = COUNT(DISTINCT transaction_id)
+         AND COALESCE(MAX(transaction_id) - MIN(transaction_id) + 1 - COUNT(DISTINCT transaction_id), 0) = 0
+         AS is_clean
+FROM {t}""" for t in ["sales_transactions", "sales_feed"])
+
+ROWS_PER_ENTITY_SQL = """
+WITH per AS (SELECT customer_email AS e, COUNT(*) AS n FROM sales_transactions GROUP BY 1)
+SELECT COUNT(e) AS entities, COALESCE(SUM(n) FILTER (WHERE e IS NULL), 0) AS null_rows,
+       ROUND(SUM(n) FILTER (WHERE e IS NOT NULL) / NULLIF(COUNT(e), 0), 2) AS mean_rows,
+       MAX(n) FILTER (WHERE e IS NOT NULL) AS max_rows,
+       (SELECT e FROM per WHERE e IS NOT NULL ORDER BY n DESC, e LIMIT 1) AS top_entity
+FROM per"""
+
+QUALITY_GATE_SQL = """
+WITH c AS (SELECT COUNT(*) AS rows, COUNT(*) FILTER (WHERE revenue IS NULL) AS v_null,
+                  COUNT(*) FILTER (WHERE revenue IS NOT NULL AND (isnan(revenue) OR revenue <= 0)) AS v_pos
+           FROM sales_transactions)
+SELECT 'revenue' AS column_name, 'not_null' AS rule, rows, v_null AS violations, v_null = 0 AS passed,
+       v_null = 0 AND v_pos = 0 AS gate_passed FROM c
+UNION ALL
+SELECT 'revenue', 'positive', rows, v_pos, v_pos = 0, v_null = 0 AND v_pos = 0 FROM c"""
+
+LATE_ARRIVALS_SQL = """
+WITH d AS (SELECT order_date, (epoch_us(ingested_at) - epoch_us(order_date::TIMESTAMP)) / 1e6 AS s
+           FROM sales_transactions)
+SELECT order_date, COUNT(*) AS rows, COUNT(*) FILTER (WHERE s > 48 * 3600) AS late_rows,
+       ROUND(COUNT(*) FILTER (WHERE s > 48 * 3600) / COUNT(*), 4) AS late_rate,
+       ROUND(MAX(s) / 3600, 2) AS max_delay_hours
+FROM d GROUP BY order_date"""
+
+DATE_COVERAGE_SQL = """
+WITH days AS (SELECT UNNEST(generate_series(MIN(order_date), MAX(order_date), INTERVAL 1 DAY))::DATE AS day
+              FROM sales_transactions HAVING MIN(order_date) IS NOT NULL),
+     c AS (SELECT order_date AS day, COUNT(*) AS rows FROM sales_transactions GROUP BY 1)
+SELECT day, COALESCE(rows, 0) AS rows, COALESCE(rows, 0) = 0 AS is_empty FROM days LEFT JOIN c USING (day)"""
+
+NULL_CONCENTRATION_SQL = """
+WITH o AS (SELECT ROUND(COUNT(*) FILTER (WHERE revenue IS NULL) / COUNT(*), 4) AS r FROM sales_transactions),
+g AS (
+  SELECT 'product' AS dimension, product AS dim_value, COUNT(*) AS rows,
+         COUNT(*) FILTER (WHERE revenue IS NULL) AS null_count FROM sales_transactions GROUP BY 2
+  UNION ALL
+  SELECT 'region', region, COUNT(*), COUNT(*) FILTER (WHERE revenue IS NULL) FROM sales_transactions GROUP BY 2
+  UNION ALL
+  SELECT 'order_date', strftime(order_date, '%Y-%m-%d'), COUNT(*), COUNT(*) FILTER (WHERE revenue IS NULL)
+  FROM sales_transactions GROUP BY 2)
+SELECT dimension, dim_value, rows, null_count, ROUND(null_count / rows, 4) AS null_rate,
+       o.r AS overall_null_rate,
+       CASE WHEN o.r = 0 THEN NULL ELSE ROUND(ROUND(null_count / rows, 4) / o.r, 4) END AS lift
+FROM g, o"""
+
+DUPLICATE_ROWS_SALES_SQL = """
+WITH per AS (SELECT COUNT(*) AS copies FROM sales_transactions
+             GROUP BY transaction_id, order_date, product, region, revenue, quantity, customer_email, ingested_at)
+SELECT 'sales_transactions' AS table_name, SUM(copies) AS rows, COUNT(*) AS distinct_rows,
+       SUM(copies) - COUNT(*) AS repeat_rows, MAX(copies) AS max_copies FROM per"""

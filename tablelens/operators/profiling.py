@@ -1,11 +1,13 @@
 """Column profiles: row count, NULLs, distinct values and numeric statistics.
 
-A profile of any width is one aggregation over one scan: every statistic of
-every column is a separate aggregate expression of the same ``agg``. Exact
-distinct counts become one ``Expand`` that Spark partially aggregates per
-(column, value) before the shuffle; wide tables are cut into batches of columns
-so the expansion factor stays bounded. The one wide result row is turned into
-one row per column with ``inline`` on the Spark side.
+Counts, NULLs and numeric statistics of every column are aggregate
+expressions of one ``agg`` over one scan; the one wide result row is turned
+into one row per column with ``inline`` on the Spark side. Exact distinct
+counts unpivot each row into narrow ``(column, value key)`` pairs, remove
+repeats map-side (so a hot value is combined per partition) and count the
+distinct keys per column after one shuffle, the NULL group included. This
+avoids the ``Expand`` Spark uses for several ``count(DISTINCT ...)`` in one
+aggregate, which copies every row once per column with all columns attached.
 """
 
 from __future__ import annotations
@@ -38,9 +40,6 @@ PROFILE_SCHEMA = T.StructType([
     T.StructField("stddev_value", T.DoubleType()),
 ])
 
-# Columns per aggregation when counting exact distinct values of wide tables.
-DISTINCT_BATCH = 32
-
 
 def quoted(name: str) -> Column:
     """A column by its exact name, dots, blanks and back-ticks included."""
@@ -82,24 +81,76 @@ def _numeric_aggs(i: int, name: str) -> list[Column]:
     ]
 
 
-def _wide_profile(df: DataFrame, fields: Sequence[T.StructField], offset: int, approx: bool) -> DataFrame:
+def _wide_profile(df: DataFrame, fields: Sequence[T.StructField], approx: bool) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for j, f in enumerate(fields):
-        i = offset + j
+    for i, f in enumerate(fields):
         aggs.append(F.count_if(quoted(f.name).isNull()).alias(f"nc{i}"))
-        aggs.append(_distinct_agg(f.name, f.dataType, approx).alias(f"dc{i}"))
+        if approx:
+            aggs.append(_distinct_agg(f.name, f.dataType, True).alias(f"dc{i}"))
         if is_numeric(f.dataType):
             aggs.extend(_numeric_aggs(i, f.name))
     return df.agg(*aggs)
 
 
-def _profile_structs(table_name: str, fields: Sequence[T.StructField], offset: int) -> list[Column]:
+def distinct_key(name: str, dtype: T.DataType) -> Column:
+    """``struct(l, d, s)``: equal for two values of the column exactly when the values are equal.
+
+    Whole numbers, dates, times and booleans go to the long slot, floats to the
+    double slot (grouping treats -0.0 and 0.0, and all NaNs, as one value),
+    everything else to the text slot: nested values as JSON with NULL fields
+    kept, binary as hex. Only one slot is set, so no value is cast to text
+    unless it has no exact numeric form.
+    """
+    c = quoted(name)
+    long_v, double_v, text_v = F.lit(None).cast("long"), F.lit(None).cast("double"), F.lit(None).cast("string")
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        long_v = c.cast("long")
+    elif isinstance(dtype, T.BooleanType):
+        long_v = c.cast("int").cast("long")
+    elif isinstance(dtype, T.DateType):
+        long_v = F.unix_date(c).cast("long")
+    elif isinstance(dtype, T.TimestampType):
+        long_v = F.unix_micros(c)
+    elif isinstance(dtype, T.TimestampNTZType):
+        long_v = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    elif isinstance(dtype, (T.FloatType, T.DoubleType)):
+        double_v = c.cast("double")
+    elif isinstance(dtype, T.BinaryType):
+        text_v = F.hex(c)
+    elif isinstance(dtype, T.MapType):
+        text_v = F.to_json(F.array_sort(F.map_entries(c)), {"ignoreNullFields": "false"})
+    elif isinstance(dtype, (T.ArrayType, T.StructType)):
+        text_v = F.to_json(c, {"ignoreNullFields": "false"})
+    elif isinstance(dtype, T.VariantType):
+        text_v = F.to_json(c)
+    else:
+        text_v = c.cast("string")
+    return F.struct(long_v.alias("l"), double_v.alias("d"), text_v.alias("s"))
+
+
+def distinct_counts(df: DataFrame, fields: Sequence[T.StructField] | None = None) -> DataFrame:
+    """``ordinal, distinct_count`` per column: distinct values, a present NULL counting as one.
+
+    Every row is unpivoted into narrow ``(ordinal, key)`` pairs, repeats are
+    removed map-side per partition, and one shuffle brings each column's
+    distinct keys together to be counted. A hot value is combined before the
+    shuffle; the shuffle carries two columns, not the whole row.
+    """
+    fields = list(df.schema.fields if fields is None else fields)
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).cast("int").alias("ordinal"), distinct_key(f.name, f.dataType).alias("v"))
+        for i, f in enumerate(fields)])))
+    return (pairs.distinct()
+            .groupBy("ordinal").agg(F.count(F.lit(1)).cast("long").alias("distinct_count")))
+
+
+def _profile_structs(table_name: str, fields: Sequence[T.StructField], approx: bool) -> list[Column]:
     null_double = F.lit(None).cast("double")
     out = []
-    for j, f in enumerate(fields):
-        i = offset + j
+    for i, f in enumerate(fields):
         numeric = is_numeric(f.dataType)
         nc = F.col(f"nc{i}")
+        distinct = (_with_null_value(F.col(f"dc{i}"), nc) if approx else F.lit(None).cast("long"))
         out.append(F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(f.name).alias("column_name"),
@@ -108,7 +159,7 @@ def _profile_structs(table_name: str, fields: Sequence[T.StructField], offset: i
             F.col("rows").cast("long").alias("row_count"),
             nc.cast("long").alias("null_count"),
             safe_rate(nc, F.col("rows"), 4).alias("null_rate"),
-            _with_null_value(F.col(f"dc{i}"), nc).alias("distinct_count"),
+            distinct.alias("distinct_count"),
             (F.col(f"mn{i}") if numeric else null_double).alias("min_value"),
             (F.col(f"mx{i}") if numeric else null_double).alias("max_value"),
             (F.col(f"av{i}") if numeric else null_double).alias("avg_value"),
@@ -117,23 +168,21 @@ def _profile_structs(table_name: str, fields: Sequence[T.StructField], offset: i
     return out
 
 
-def profile_table(df: DataFrame, table_name: str, approx: bool = False,
-                  batch: int = DISTINCT_BATCH) -> DataFrame:
-    """One row per column, in schema order, with the columns of ``PROFILE_SCHEMA``."""
+def profile_table(df: DataFrame, table_name: str, approx: bool = False) -> DataFrame:
+    """One row per column, in schema order, with the columns of ``PROFILE_SCHEMA``.
+
+    ``approx`` replaces the exact distinct counts by HyperLogLog++ estimates
+    computed in the same single aggregation.
+    """
     fields = list(df.schema.fields)
-    parts = []
-    for start in range(0, max(len(fields), 1), batch):
-        chunk = fields[start:start + batch]
-        if not chunk:
-            break
-        wide = _wide_profile(df, chunk, start, approx)
-        parts.append(wide.select(F.inline(F.array(*_profile_structs(table_name, chunk, start)))))
-    if not parts:
+    if not fields:
         return df.sparkSession.createDataFrame([], PROFILE_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stats = _wide_profile(df, fields, approx).select(F.inline(F.array(*_profile_structs(table_name, fields, approx))))
+    if approx:
+        return stats
+    exact = distinct_counts(df, fields)
+    return (stats.drop("distinct_count").join(exact, "ordinal")
+            .select(*[f.name for f in PROFILE_SCHEMA.fields]))
 
 
 def profile_row_count(df: DataFrame, table_name: str) -> DataFrame:
@@ -154,9 +203,10 @@ def profile_nulls(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
 
 
-def profile_distinct(df: DataFrame, batch: int = DISTINCT_BATCH) -> DataFrame:
+def profile_distinct(df: DataFrame) -> DataFrame:
     """Exact distinct values per column, a present NULL counting as one value."""
-    return profile_table(df, "", batch=batch).select("column_name", "distinct_count")
+    names = F.element_at(F.array(*[F.lit(f.name) for f in df.schema.fields]), F.col("ordinal"))
+    return distinct_counts(df).select(names.alias("column_name"), F.col("distinct_count").cast("long"))
 
 
 # Estimates below this are recounted exactly (cheap: few values per column).

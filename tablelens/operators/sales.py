@@ -243,6 +243,6 @@ def clean_product_revenue(current: DataFrame) -> DataFrame:
         F.when(F.sum("revenue_rows") > 0, round_half_up(F.sum("revenue"), 2)).alias("total_revenue"),
         F.sum("quantity").cast("long").alias("total_quantity"))
     grand = per_key.select(F.sum("total_revenue")).scalar()
-    share = F.when(grand.isNull() | (grand == 0), F.lit(None).cast("double")).otherwise(
-        round_half_up(F.col("total_revenue") / grand, 4))
-    return per_key.select("product_key", "sales", "total_revenue", "total_quantity", share.alias("share"))
+    share = round_half_up(F.try_divide(F.col("total_revenue"), F.col("grand")), 4)
+    return (per_key.withColumn("grand", grand)
+            .select("product_key", "sales", "total_revenue", "total_quantity", share.alias("share")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,23 @@ def compare_results_tolerance(spark, data_dir):
     return compare.compare_tolerance(_normalized(spark, data_dir), valid_questions(spark, data_dir))
 
 
-def scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _written(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """``df`` written once under the shared work folder and read back.
+
+    The normalized result rows feed both comparisons and the notes; writing
+    them once cuts the lineage, so the recorded rows are parsed a single time
+    and a lost executor recomputes from the written copy.
+    """
+    path = job_dir(spark, "evaluations", "work", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def scores(spark: SparkSession, data_dir: str, normalized: DataFrame | None = None) -> DataFrame:
     attempts = _attempts(spark, data_dir)
+    normalized = normalized if normalized is not None else _written(_normalized(spark, data_dir), spark, "normalized")
     return evaluate.score_questions(valid_questions(spark, data_dir), sqltext.resolve_attempts(attempts),
-                                    attempts, _normalized(spark, data_dir))
+                                    attempts, normalized)
 
 
 def score_questions(spark, data_dir):
@@ -46,8 +60,9 @@ def score_questions(spark, data_dir):
 
 
 def mismatch_notes(spark, data_dir):
-    failed = scores(spark, data_dir).where(F.col("verdict") == evaluate.MISMATCH)
-    return compare.mismatch_notes(_normalized(spark, data_dir), failed)
+    normalized = _written(_normalized(spark, data_dir), spark, "normalized")
+    failed = scores(spark, data_dir, normalized).where(F.col("verdict") == evaluate.MISMATCH)
+    return compare.mismatch_notes(normalized, failed)
 
 
 def eval_summary(spark, data_dir):
@@ -55,8 +70,9 @@ def eval_summary(spark, data_dir):
 
 
 def eval_breakdown(spark, data_dir):
-    s = scores(spark, data_dir)
-    notes = compare.mismatch_notes(_normalized(spark, data_dir), s.where(F.col("verdict") == evaluate.MISMATCH))
+    normalized = _written(_normalized(spark, data_dir), spark, "normalized")
+    s = scores(spark, data_dir, normalized)
+    notes = compare.mismatch_notes(normalized, s.where(F.col("verdict") == evaluate.MISMATCH))
     return evaluate.eval_breakdown(s, evaluate.mismatch_detail(notes))
 
 

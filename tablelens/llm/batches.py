@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +10,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Converter = Callable[[list], Sequence[Iterable]]
+#: Rows that are Python objects at the same time.
+ROWS_AT_ONCE = 512
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
 
 
 def map_column(
@@ -28,7 +36,7 @@ def map_column(
 
     def run(batches):
         convert = make()
-        for batch in batches:
+        for batch in _slices(batches):
             made = convert(batch.column(len(kept)).to_pylist())
             new = [pa.array(values, type=field.type) for values, field in zip(made, list(arrow)[len(kept):], strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *new], names=arrow.names)
@@ -42,7 +50,7 @@ def keep_rows(frame: DataFrame, column: str, make: Callable[[], Callable[[list],
 
     def run(batches):
         judge = make()
-        for batch in batches:
+        for batch in _slices(batches):
             yield batch.filter(pa.array(judge(batch.column(at).to_pylist()), type=pa.bool_()))
 
     return frame.mapInArrow(run, frame.schema)

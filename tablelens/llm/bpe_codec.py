@@ -31,7 +31,7 @@ SPLIT_PATTERN = (
 #: so a text without these can be cut at its spaces before the pattern is applied.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)|[^\S ] |\A ")
 #: Distinct words whose ids one Python worker remembers, and the longest such word.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 REMEMBERED_CHARS = 64
 
 

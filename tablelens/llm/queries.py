@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm import benchmark_overlap, bpe_codec, line_chunks, line_labels, simhash
+from tablelens.llm import benchmark_overlap, bpe_codec, line_chunks, line_labels, repeated_bytes, simhash
 from tablelens.sources.tables import read_table
 
 
@@ -46,6 +46,15 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_chunks.drop_repeated_chunks(docs, "n_removed_lines").select("doc_id", "n_removed_lines", "text")
 
 
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the bytes in strings of a hundred that occur earlier, and a hash of the rest."""
+    left = repeated_bytes.drop_repeated_bytes(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return left.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its counts and whether enough of it is content."""
     docs = read_table(spark, data_dir, "documents")

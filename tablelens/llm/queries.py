@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm import benchmark_overlap, bpe_codec, line_chunks, line_labels, repeated_bytes, simhash
+from tablelens.llm import (
+    benchmark_overlap, bpe_codec, line_chunks, line_labels, page_text, piece_counts, repeated_bytes, secrets, simhash, url_blocks,
+)
 from tablelens.sources.tables import read_table
 
 
@@ -24,6 +26,18 @@ def _joined_hash(items: Column) -> Column:
     return F.sha2(F.array_join(items, ","), 256)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the credentials in it by kind, and where they are."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    both = F.transform(F.concat("known", "random"), lambda s, at: F.struct(s["start"].alias("start"), at.alias("at"), s["end"].alias("end"), s["kind"].alias("kind")))
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
+        listed(F.array_sort(both)).alias("spans"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the words it shares with the benchmark in windows of ten words."""
     found = benchmark_overlap.overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -34,6 +48,33 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def article_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = page_text.main_text(read_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words and greedy word pieces every document has."""
+    return piece_counts.count_tokens(read_table(spark, data_dir, "documents"), bpe_codec.read_ranks(rank_file()))
+
+
+#: (verdict, host, path) of the sites that are blocked, and of the parts of them that are allowed.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by the rules for its aliases."""
+    pages = read_table(spark, data_dir, "pages")
+    return url_blocks.judge_urls(pages, url_blocks.alias_links(pages), URL_RULES)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its SimHash over three-word shingles and its group within three bits."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, distance=3)

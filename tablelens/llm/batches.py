@@ -14,7 +14,8 @@ Converter = Callable[[list], Sequence[Iterable]]
 ROWS_AT_ONCE = 512
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded length."""
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_AT_ONCE):
             yield batch.slice(start, ROWS_AT_ONCE)
@@ -36,7 +37,7 @@ def map_column(
 
     def run(batches):
         convert = make()
-        for batch in _slices(batches):
+        for batch in slices(batches):
             made = convert(batch.column(len(kept)).to_pylist())
             new = [pa.array(values, type=field.type) for values, field in zip(made, list(arrow)[len(kept):], strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *new], names=arrow.names)
@@ -50,7 +51,7 @@ def keep_rows(frame: DataFrame, column: str, make: Callable[[], Callable[[list],
 
     def run(batches):
         judge = make()
-        for batch in _slices(batches):
+        for batch in slices(batches):
             yield batch.filter(pa.array(judge(batch.column(at).to_pylist()), type=pa.bool_()))
 
     return frame.mapInArrow(run, frame.schema)

@@ -9,6 +9,7 @@ suffix sorted; equal strings are then neighbours that share ``LENGTH`` bytes.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tablelens.llm.batches import map_column
+from tablelens.llm.batches import map_column, slices
 from tablelens.llm.storage import saved
 from tablelens.llm.suffix_array import suffix_order
 
@@ -25,8 +26,10 @@ LENGTH, GRAM = 100, 32
 WINDOW = LENGTH - GRAM + 1
 #: Strings whose anchors are found at once; an anchor's place within them fits in 20 bits.
 SCANNED = 1 << 19
-#: An anchor's strings are held as their first start times this, plus their number.
+#: An anchor's strings are held as one number: their first start, the anchor's distance from it and their count.
 PACK = 128
+#: Of the bytes beside an anchor in a string, at least so many are on one side of it.
+SIDE = (LENGTH - GRAM) // 2
 #: Anchors with more places than this are split into their single strings.
 HOT = 50_000
 #: Bytes that are suffix sorted together.
@@ -59,15 +62,19 @@ def anchors(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         least = np.minimum(least[: len(least) - (WINDOW - width)], least[WINDOW - width :])
         chosen = least & np.uint64(0xFFFFF)
         first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
-        yield hashes[chosen[first]].view(np.int64), (begin + first) * PACK + np.diff(np.r_[first, len(chosen)])
+        yield hashes[chosen[first]].view(np.int64), ((begin + first) * PACK + chosen[first].astype(np.int64) - first) * PACK + np.diff(np.r_[first, len(chosen)])
 
 
 def _anchor_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            owner, text = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
-            for keys, spans in anchors(text or b""):
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), owner)), pa.array(spans)], names=["key", "doc_id", "span"])
+    for batch in slices(batches):
+        found = [
+            (keys, np.full(len(keys), owner), spans)
+            for owner, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+            for keys, spans in anchors(text or b"")
+        ]
+        if found:
+            columns = [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "span"])
 
 
 def _repeated_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,21 +100,22 @@ def _repeated(rows: DataFrame) -> DataFrame:
 
 
 def _stretches(texts: list) -> tuple:
-    """For each document its anchors' keys, first starts and bytes; hot anchors give each string apart."""
-    keys, starts, parts = [], [], []
+    """For each document its anchors' keys, first starts, distances and bytes; hot anchors give each string apart."""
+    columns: tuple[list, ...] = ([], [], [], [])
     for row in texts:
-        own: list[tuple[int, int, bytes]] = []
+        own: list[tuple[int, int, int, bytes]] = []
         for place in row["places"]:
             start, strings = divmod(place["span"], PACK)
+            start, distance = divmod(start, PACK)
             if place["hot"]:
                 for at in range(start, start + strings):
                     string = row["text"][at : at + LENGTH]
-                    own.append((xxh3_64_intdigest(string) - (1 << 63), at, string))
+                    own.append((xxh3_64_intdigest(string) - (1 << 63), at, 0, string))
             else:
-                own.append((place["key"], start, row["text"][start : start + strings + LENGTH - 1]))
-        for column, values in zip((keys, starts, parts), zip(*own, strict=True), strict=True):
+                own.append((place["key"], start, distance, row["text"][start : start + strings + LENGTH - 1]))
+        for column, values in zip(columns, zip(*own, strict=True), strict=True):
             column.append(values)
-    return keys, starts, parts
+    return columns
 
 
 def repeats_in_block(parts: list[bytes]) -> Iterator[tuple[int, int, int]]:
@@ -133,6 +141,19 @@ def repeats_in_block(parts: list[bytes]) -> Iterator[tuple[int, int, int]]:
         yield from zip(part[cut].tolist(), (first - begins[part[cut]]).tolist(), (last - begins[part[cut]] + LENGTH).tolist())
 
 
+def may_repeat(stretches: dict[bytes, tuple[int, int, int]]) -> Iterator[tuple[int, int, bytes]]:
+    """The stretches around one anchor that could share a string: they agree for ``SIDE`` bytes to its left or right."""
+    sides = []
+    for part, (_, _, at) in stretches.items():
+        left = part[at - SIDE : at + GRAM] if at >= SIDE else None
+        right = part[at : at + GRAM + SIDE]
+        sides.append(((0, left), (1, right if len(right) == GRAM + SIDE else None)))
+    counts = Counter(side for pair in sides for side in pair if side[1] is not None)
+    for (part, (owner, start, _)), pair in zip(stretches.items(), sides, strict=True):
+        if max(counts[side] for side in pair) > 1:
+            yield owner, start, part
+
+
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated runs of bytes (doc_id, start, end) in stretches that come by key, then by place."""
     found: list[tuple[int, int, int]] = []
@@ -143,8 +164,9 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def close_key() -> None:
         nonlocal size
         if len(seen) > 1:
-            block.extend((owner, start, part) for part, (owner, start) in seen.items())
-            size += sum(map(len, seen))
+            near = list(may_repeat(seen))
+            block.extend(near)
+            size += sum(len(part) for _, _, part in near)
         seen.clear()
 
     def close_block() -> None:
@@ -160,7 +182,7 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "end"])
 
     for batch in batches:
-        for own_key, owner, start, part in zip(*(column.to_pylist() for column in batch.columns)):
+        for own_key, owner, start, at, part in zip(*(column.to_pylist() for column in batch.columns)):
             if own_key != key:
                 close_key()
                 key = own_key
@@ -169,7 +191,7 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if part in seen:
                 found.append((owner, start, start + len(part)))
             else:
-                seen[part] = owner, start
+                seen[part] = owner, start, at
         yield given()
     close_key()
     close_block()
@@ -217,9 +239,9 @@ def drop_repeated_bytes(docs: DataFrame, hot: int = HOT) -> DataFrame:
     texts = texts.repartition("doc_id")
     stretches = map_column(
         texts.join(places, "doc_id").select("doc_id", F.struct("text", "places").alias("row")), "row", lambda: _stretches,
-        "keys array<long>, starts array<long>, parts array<binary>",
-    ).select("doc_id", F.inline(F.arrays_zip("keys", "starts", "parts")))
-    stretches = stretches.select("keys", "doc_id", "starts", "parts").repartition("keys").sortWithinPartitions("keys", "doc_id", "starts")
+        "keys array<long>, starts array<long>, distances array<long>, parts array<binary>",
+    ).select("doc_id", F.inline(F.arrays_zip("keys", "starts", "distances", "parts")))
+    stretches = stretches.select("keys", "doc_id", "starts", "distances", "parts").repartition("keys").sortWithinPartitions("keys", "doc_id", "starts")
     spans = stretches.mapInArrow(_compare, "doc_id long, start long, end long").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("spans")
     )

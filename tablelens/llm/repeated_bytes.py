@@ -37,7 +37,7 @@ BLOCK = 4_000_000
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of every ``GRAM`` bytes, from those of its halves."""
+    """A hash of every ``GRAM`` bytes (a power of two), from those of its halves."""
     hashes = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     hashes ^= hashes >> np.uint64(29)
     width = 1
@@ -128,9 +128,13 @@ def repeats_in_block(parts: list[bytes]) -> Iterator[tuple[int, int, int]]:
     opens[begins + sizes - LENGTH + 1] -= 1
     order = np.array(suffix_order(text, LENGTH))
     order = order[np.cumsum(opens)[order] > 0]
-    starts = order.tolist()
-    shared = [text[a : a + LENGTH] == text[b : b + LENGTH] for a, b in zip(starts, starts[1:])]
-    groups = np.flatnonzero(~np.r_[False, np.array(shared, bool)])
+    # Neighbours can only share a string if they begin and end with the same hashes; those are compared.
+    hashes = gram_hashes(np.frombuffer(text, np.uint8))
+    shared = hashes[order[1:]] == hashes[order[:-1]]
+    shared &= hashes[order[1:] + LENGTH - GRAM] == hashes[order[:-1] + LENGTH - GRAM]
+    likely = np.flatnonzero(shared)
+    shared[likely] = [text[a : a + LENGTH] == text[b : b + LENGTH] for a, b in zip(order[likely].tolist(), order[likely + 1].tolist())]
+    groups = np.flatnonzero(~np.r_[False, shared])
     repeated = np.ones(len(text) + 1, bool)
     repeated[np.minimum.reduceat(order, groups)] = False
     again = np.sort(order[repeated[order]])
@@ -189,7 +193,8 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if size > BLOCK:
                     close_block()
             if part in seen:
-                found.append((owner, start, start + len(part)))
+                if seen[part][:2] != (owner, start):  # else the same place in a repeated row
+                    found.append((owner, start, start + len(part)))
             else:
                 seen[part] = owner, start, at
         yield given()
@@ -221,7 +226,8 @@ def drop_repeated_bytes(docs: DataFrame, hot: int = HOT) -> DataFrame:
     Earlier means in a document with a smaller ``doc_id``, or further left in the same one. Texts count as UTF-8
     bytes, strings never cross documents, and all are judged on the input. Returns ``doc_id``, ``n_bytes``,
     ``spans`` (the maximal removed runs as start and end) and ``kept`` (the bytes that stay). A null text is
-    empty; other columns are not read. ``doc_id`` must be unique.
+    empty; other columns are not read. Repeated rows are one document and each give a row. Rows with one
+    ``doc_id`` must have one text; a null id must not occur.
 
     Exact copies of a whole text are found by its SHA-256 and take no part in the search. An anchor with more
     than ``hot`` places is split into single strings, of which equal ones need no memory.
@@ -229,12 +235,12 @@ def drop_repeated_bytes(docs: DataFrame, hot: int = HOT) -> DataFrame:
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     digests = texts.select("doc_id", F.sha2("text", 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
-    copies = saved(digests.join(firsts, "digest").filter("doc_id > first_id").select("doc_id"))
+    copies = saved(digests.join(firsts, "digest").filter("doc_id > first_id").select("doc_id").distinct())
     rows = _repeated(texts.mapInArrow(_anchor_rows, "key long, doc_id long, span long"))
     rows = saved(_repeated(rows.join(copies, "doc_id", "left_anti").select("key", "doc_id", "span")))
     crowded = rows.groupBy("key").count().filter(F.col("count") > hot).select("key", F.lit(True).alias("hot"))
     places = rows.join(crowded, "key", "left").groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "span", F.coalesce("hot", F.lit(False)).alias("hot"))).alias("places")
+        F.collect_set(F.struct("key", "span", F.coalesce("hot", F.lit(False)).alias("hot"))).alias("places")
     )
     texts = texts.repartition("doc_id")
     stretches = map_column(

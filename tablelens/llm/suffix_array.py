@@ -22,7 +22,12 @@ def suffix_order(text: bytes, depth: int) -> list[int]:
     # A run of equal bytes is decided by what follows it; the end counts as smaller than any byte.
     decided = np.flatnonzero(step)
     rises = step[decided[np.searchsorted(decided, np.arange(size))]] > 0
-    direct = sorted(np.flatnonzero(rises).tolist(), key=lambda start: text[start : start + depth])
+    direct = np.flatnonzero(rises)
+    # Put in order of their first eight bytes, the suffixes need few comparisons.
+    padded = np.zeros(size + 8, np.uint8)
+    padded[:size] = data
+    opening = sum(padded[direct + i].astype(np.uint64) << np.uint64(56 - 8 * i) for i in range(8))
+    direct = sorted(direct[np.argsort(opening, kind="stable")].tolist(), key=lambda start: text[start : start + depth])
     counts = np.bincount(data, minlength=256)
     ends = np.cumsum(counts)
     order = np.full(size, -1)

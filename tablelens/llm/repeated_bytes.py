@@ -32,6 +32,9 @@ PACK = 128
 SIDE = (LENGTH - GRAM) // 2
 #: Anchors with more places than this are split into their single strings.
 HOT = 50_000
+#: Tasks that the places of one anchor can be dealt to.
+DEALS = 256
+PLACE = ["key", "doc_id", "span"]
 #: Bytes that are suffix sorted together.
 BLOCK = 4_000_000
 
@@ -77,8 +80,22 @@ def _anchor_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "span"])
 
 
+def _dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with a column ``deal``: 0 for the first two of each key in a batch, more for those after them.
+
+    The first two show that a key repeats, so the others need not meet them and can go to other tasks.
+    """
+    for batch in batches:
+        keys, owners = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        order = np.argsort(keys, kind="stable")
+        third = np.flatnonzero(keys[order[2:]] == keys[order[:-2]]) + 2
+        deal = np.zeros(len(keys), np.int64)
+        deal[order[third]] = 1 + owners[order[third]] % DEALS
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(deal)], names=["key", "doc_id", "span", "deal"])
+
+
 def _repeated_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows, sorted by key, whose key the row before or after has as well."""
+    """Rows, sorted by key, whose key is known to repeat, or is that of the row before or after."""
     held, before = None, None
     for batch in batches:
         if not batch.num_rows:
@@ -86,17 +103,18 @@ def _repeated_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
         keys = table.column(0).to_numpy()
         same = keys[1:] == keys[:-1]
-        twice = np.r_[before is not None and keys[0] == before, same] | np.r_[same, False]
-        yield table.slice(0, len(keys) - 1).filter(pa.array(twice[:-1]))
+        twice = np.r_[before is not None and keys[0] == before, same] | np.r_[same, False] | (table.column(3).to_numpy() > 0)
+        yield table.slice(0, len(keys) - 1).filter(pa.array(twice[:-1])).select(PLACE)
         before = int(keys[-2]) if len(keys) > 1 else before
         held = table.slice(len(keys) - 1)
     if held is not None:
-        yield held if before == held.column(0)[0].as_py() else held.slice(0, 0)
+        key, _, _, deal = held.to_pylist()[0].values()
+        yield held.slice(0, before == key or deal > 0).select(PLACE)
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
-    """The anchor rows whose key occurs more than once."""
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_rows, rows.schema)
+    """The dealt anchor rows whose key occurs more than once."""
+    return rows.repartition("key", "deal").sortWithinPartitions("key").mapInArrow(_repeated_rows, "key long, doc_id long, span long")
 
 
 def _stretches(texts: list) -> tuple:
@@ -236,8 +254,9 @@ def drop_repeated_bytes(docs: DataFrame, hot: int = HOT) -> DataFrame:
     digests = texts.select("doc_id", F.sha2("text", 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
     copies = saved(digests.join(firsts, "digest").filter("doc_id > first_id").select("doc_id").distinct())
-    rows = _repeated(texts.mapInArrow(_anchor_rows, "key long, doc_id long, span long"))
-    rows = saved(_repeated(rows.join(copies, "doc_id", "left_anti").select("key", "doc_id", "span")))
+    dealt = "key long, doc_id long, span long, deal long"
+    rows = _repeated(texts.mapInArrow(lambda batches: _dealt(_anchor_rows(batches)), dealt))
+    rows = saved(_repeated(rows.join(copies, "doc_id", "left_anti").select(PLACE).mapInArrow(_dealt, dealt)))
     crowded = rows.groupBy("key").count().filter(F.col("count") > hot).select("key", F.lit(True).alias("hot"))
     places = rows.join(crowded, "key", "left").groupBy("doc_id").agg(
         F.collect_set(F.struct("key", "span", F.coalesce("hot", F.lit(False)).alias("hot"))).alias("places")

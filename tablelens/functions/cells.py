@@ -43,8 +43,8 @@ def is_number_text(v: Column) -> Column:
 
 
 def cell_sort_key(v: Column) -> Column:
-    """Sort key of a normalized cell: NULL first, numbers by value, then strings."""
+    """Sort key of a normalized cell: NULL first, numbers by value, then strings by code point."""
     kind = F.when(v.isNull(), 0).when(is_number_text(v), 1).otherwise(2)
     return F.struct(kind.alias("k"),
                     F.when(is_number_text(v), v.try_cast("double")).alias("x"),
-                    F.when(kind == 2, v).alias("s"))
+                    F.when(kind == 2, F.get_json_object(F.concat(F.lit("["), v, F.lit("]")), "$[0]")).alias("s"))

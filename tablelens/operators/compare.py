@@ -80,7 +80,7 @@ def compare_tolerance(normalized: DataFrame, questions: DataFrame) -> DataFrame:
     def close(x, y):
         return (is_number_text(x) & is_number_text(y)
                 & F.coalesce(F.abs(x.try_cast("decimal(38,2)") - y.try_cast("decimal(38,2)"))
-                             <= F.col("tolerance").cast("decimal(38,2)"), F.lit(False)))
+                             <= F.col("tolerance").cast("decimal(38,12)"), F.lit(False)))
 
     row_ok = (F.col("e").isNotNull() & F.col("a").isNotNull() & (F.size("e") == F.size("a"))
               & F.forall(F.arrays_zip(F.col("e").alias("x"), F.col("a").alias("y")),

@@ -26,17 +26,19 @@ def _rule_broken() -> Column:
             .when(q.isNotNull() & (q < 0), F.lit("negative_quantity")))
 
 
-def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows cast to the sales types, rejected rows with reason and copies).
+def check_feed(feed: DataFrame) -> DataFrame:
+    """Every distinct feed row once, with its ``copies`` and the ``reason`` of its rejection (NULL if accepted)."""
+    return feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).withColumn("reason", _rule_broken())
 
-    Every distinct feed row lands in exactly one of the two.
-    """
-    counted = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).withColumn(
-        "reason", _rule_broken())
-    valid = counted.where(F.col("reason").isNull()).select(
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """The accepted rows, with the types of the sales table."""
+    return checked.where(F.col("reason").isNull()).select(
         *[F.col(c).try_cast("long").alias(c) if c == "quantity" else F.col(c) for c in FEED_COLUMNS])
-    rejected = counted.where(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason", "copies")
-    return valid, rejected
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason", "copies")
 
 
 def merge_feed(current: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame]:

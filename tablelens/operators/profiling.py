@@ -181,10 +181,19 @@ def profile_table(df: DataFrame, table_name: str, approx: bool = False) -> DataF
     if approx:
         return stats
     exact = distinct_counts(df, fields)
-    return (stats.drop("distinct_count").join(exact, "ordinal")
+    # An empty table has no values to count, but still a row for each column.
+    return (stats.drop("distinct_count").join(exact, "ordinal", "left")
+            .withColumn("distinct_count", F.coalesce("distinct_count", F.lit(0)).cast("long"))
             .select(*[f.name for f in PROFILE_SCHEMA.fields]))
 
 
+def profile_types_and_nulls(df: DataFrame, table_name: str) -> DataFrame:
+    """Type and NULL rate of every column: all of a profile that drift compares, from one aggregation."""
+    types = F.create_map(*[F.lit(text) for f in df.schema for text in (f.name, f.dataType.simpleString())])
+    return profile_nulls(df).select(
+        F.lit(table_name).alias("table_name"), "column_name", F.element_at(types, F.col("column_name")).alias("dtype"), "null_rate")
+
+
 def profile_row_count(df: DataFrame, table_name: str) -> DataFrame:
     return df.agg(F.lit(table_name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
 
@@ -205,34 +214,26 @@ def profile_nulls(df: DataFrame) -> DataFrame:
 
 def profile_distinct(df: DataFrame) -> DataFrame:
     """Exact distinct values per column, a present NULL counting as one value."""
-    names = F.element_at(F.array(*[F.lit(f.name) for f in df.schema.fields]), F.col("ordinal"))
-    return distinct_counts(df).select(names.alias("column_name"), F.col("distinct_count").cast("long"))
-
+    names = [F.struct(F.lit(i + 1).alias("ordinal"), F.lit(f.name).alias("column_name")) for i, f in enumerate(df.schema.fields)]
+    columns = df.sparkSession.range(1).select(F.inline(F.array(*names)))
+    return columns.join(distinct_counts(df), "ordinal", "left").select(
+        "column_name", F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"))
 
-# Estimates below this are recounted exactly (cheap: few values per column).
-EXACT_BELOW = 1000
 
-
-def profile_distinct_approx(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+def profile_distinct_approx(df: DataFrame, log_entries: int = 14) -> DataFrame:
     """Approximate distinct values per column, a present NULL counting as one value.
 
-    One scan computes a HyperLogLog++ sketch of every column. Columns whose
-    estimate is small are then counted exactly in a second aggregate, which is
-    cheap because such columns have few values per partition; large columns
-    keep the estimate (relative error about ``rsd``).
+    One scan fills a theta sketch for each column. A sketch is exact up to about ``2 ** log_entries`` values; beyond
+    that its relative error is about ``2 ** (-log_entries / 2)``, under one per cent by default.
     """
     fields = df.schema.fields
-    first = df.agg(*[F.approx_count_distinct(_distinct_input(f.name, f.dataType), rsd).alias(f"a{i}")
-                     for i, f in enumerate(fields)],
-                   *[F.max(quoted(f.name).isNull().cast("int")).alias(f"z{i}") for i, f in enumerate(fields)]).first()
-    small = [i for i, _ in enumerate(fields) if first[f"a{i}"] < EXACT_BELOW]
-    exact = {}
-    if small:
-        row = df.agg(*[F.count_distinct(_distinct_input(fields[i].name, fields[i].dataType)).alias(f"e{i}")
-                       for i in small]).first()
-        exact = {i: row[f"e{i}"] for i in small}
-    rows = [(f.name, int(exact.get(i, first[f"a{i}"])) + int(first[f"z{i}"] or 0)) for i, f in enumerate(fields)]
-    return df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct bigint")
+    aggs = []
+    for i, f in enumerate(fields):
+        value = F.when(quoted(f.name).isNotNull(), F.xxhash64(_distinct_input(f.name, f.dataType)))
+        aggs += [F.theta_sketch_estimate(F.theta_sketch_agg(value, log_entries)).alias(f"n{i}"), F.count_if(quoted(f.name).isNull()).alias(f"z{i}")]
+    rows = [F.struct(F.lit(f.name).alias("column_name"), _with_null_value(F.coalesce(f"n{i}", F.lit(0)), F.col(f"z{i}")).alias("approx_distinct"))
+            for i, f in enumerate(fields)]
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def profile_numeric(df: DataFrame) -> DataFrame:

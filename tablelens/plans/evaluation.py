@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablelens.operators import compare, evaluate, sqltext
 from tablelens.plans.sqllog import valid_questions
-from tablelens.sources.tables import job_dir, path_exists, read_table
+from tablelens.sources.tables import data_set_dir, job_dir, path_exists, read_table
 
 PAIR = ["run_id", "question_id"]
 
@@ -66,7 +66,7 @@ def mismatch_notes(spark, data_dir):
 
 
 def eval_summary(spark, data_dir):
-    return evaluate.eval_summary(scores(spark, data_dir))
+    return evaluate.eval_summary(scores(spark, data_dir), _attempts(spark, data_dir))
 
 
 def eval_breakdown(spark, data_dir):
@@ -76,12 +76,25 @@ def eval_breakdown(spark, data_dir):
     return evaluate.eval_breakdown(s, evaluate.mismatch_detail(notes))
 
 
-def run_history(spark, data_dir):
-    return evaluate.run_history(read_table(spark, data_dir, "eval_run_log"))
+def _log(spark, data_dir, log: str | None = None) -> DataFrame:
+    """The accuracy log at the path ``log``, or the one that the data set came with."""
+    return spark.read.parquet(log) if log else read_table(spark, data_dir, "eval_run_log")
 
 
-def accuracy_trend(spark, data_dir):
-    return evaluate.accuracy_trend(read_table(spark, data_dir, "eval_run_log"))
+def run_history(spark, data_dir, log: str | None = None):
+    return evaluate.run_history(_log(spark, data_dir, log))
+
+
+def accuracy_trend(spark, data_dir, log: str | None = None):
+    return evaluate.accuracy_trend(_log(spark, data_dir, log))
+
+
+def working_log(spark: SparkSession, data_dir: str) -> str:
+    """The path of the data set's own accuracy log, which starts as a copy of the one it came with."""
+    path = data_set_dir(spark, data_dir, "evaluations", "run_log")
+    if not path_exists(spark, path + "/_SUCCESS"):
+        _log(spark, data_dir).write.mode("overwrite").parquet(path)
+    return path
 
 
 def eval_accuracy_by_suite(spark, data_dir):
@@ -93,29 +106,28 @@ def question_regressions(spark, data_dir):
 
 
 def evaluate_runs(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
-    """Score every run, store the scores, append one summary per run to the log.
+    """Score every run, store the scores, append one summary per run to :func:`working_log`.
 
-    The job's log starts as a copy of the data set's log. Scores and summaries
-    are written under a folder named by the run time before the log is
-    appended; the append is skipped when the log already holds this run time,
-    so a restart after a stop appends no summary twice.
+    The run time names the evaluation, and is written down before its work begins. An evaluation that was
+    stopped before it reached the log is taken up again under its own time, so no summary is appended twice.
     """
-    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    stamp = run_time.strftime("%Y-%m-%dT%H:%M:%S.%f")
-    run_dir = job_dir(spark, "evaluations", stamp.replace(":", ""))
-    log_path = job_dir(spark, "evaluations", "run_log")
-    if not path_exists(spark, log_path):
-        read_table(spark, data_dir, "eval_run_log").write.mode("overwrite").parquet(log_path)
-    if not path_exists(spark, run_dir + "/summary"):
+    log, pending = working_log(spark, data_dir), data_set_dir(spark, data_dir, "evaluations", "pending")
+
+    def logged(stamp: str) -> bool:
+        return spark.read.parquet(log).where(F.col("run_timestamp") == stamp).limit(1).count() > 0
+
+    stamp = (run_time or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%S.%f")
+    if run_time is None and path_exists(spark, pending + "/_SUCCESS"):
+        begun = spark.read.parquet(pending).first()["run_timestamp"]
+        stamp = stamp if logged(begun) else begun
+    spark.createDataFrame([(stamp,)], "run_timestamp string").write.mode("overwrite").parquet(pending)
+    run_dir = data_set_dir(spark, data_dir, "evaluations", stamp.replace(":", ""))
+    if not path_exists(spark, run_dir + "/summary/_SUCCESS"):
         scores(spark, data_dir).write.mode("overwrite").parquet(run_dir + "/scores")
-        s = spark.read.parquet(run_dir + "/scores")
-        (evaluate.eval_summary(s).withColumn("run_timestamp", F.lit(stamp))
-         .write.mode("overwrite").parquet(run_dir + "/summary"))
+        summary = evaluate.eval_summary(spark.read.parquet(run_dir + "/scores"), _attempts(spark, data_dir))
+        summary.withColumn("run_timestamp", F.lit(stamp)).write.mode("overwrite").parquet(run_dir + "/summary")
     summary = spark.read.parquet(run_dir + "/summary")
-    logged = spark.read.parquet(log_path).where(F.col("run_timestamp") == stamp).limit(1).count() > 0
-    if not logged:
-        summary.select("run_timestamp", "total_questions", "correct", "accuracy",
-                       "avg_attempts_per_question", "questions_needing_self_correction") \
-            .write.mode("append").parquet(log_path)
-    return summary.select("run_id", "run_timestamp", "total_questions", "correct", "accuracy",
-                          "avg_attempts_per_question", "questions_needing_self_correction")
+    counts = ["run_timestamp", "total_questions", "correct", "accuracy", "avg_attempts_per_question", "questions_needing_self_correction"]
+    if not logged(stamp):
+        summary.select(*counts).write.mode("append").parquet(log)
+    return summary.select("run_id", *counts)

@@ -1,10 +1,9 @@
 """Loading the incoming sales feed: validate, stage, quarantine, merge.
 
-Staged and quarantined rows are written partitioned by batch month with
-dynamic partition overwrite, so re-running a batch replaces its month's
-partition instead of adding rows twice. The merged table is written to a new
-version folder named by the feed batches it applied, so a restart after a stop
-rewrites the same version rather than applying a batch twice.
+All feed rows are kept in one staged table with the reason of their rejection,
+partitioned by batch date. Staging replaces the batches that it is given and
+no others, so a rerun adds nothing, earlier batches stay, and a corrected batch
+leaves none of its old rows behind.
 """
 
 from __future__ import annotations
@@ -12,55 +11,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.operators import checks, sales
 from tablelens.operators import feed as feed_ops
-from tablelens.operators import sales
-from tablelens.sources.tables import job_dir, read_table
+from tablelens.sources.tables import data_set_dir, read_table
 
 
-def _write_by_batch(df: DataFrame, path: str, files_per_month: int = 1) -> None:
-    """Replace the batch months present in ``df`` at ``path``, leaving other months as they are.
+def stage_batches(feed: DataFrame, path: str) -> DataFrame:
+    """Check the rows of ``feed`` and replace its batches in the staged table at ``path``; returns that table.
 
-    The input holds every batch of the months it touches (the whole feed), so
-    re-running a batch rewrites its month with the same rows. Partitioning by
-    month keeps the folder count small (a daily folder costs a file-system
-    commit each); rows are shuffled by month and a hash bucket so each month
-    gets ``files_per_month`` files rather than one per task.
+    A large batch is split over several tasks and files, small ones share a task.
     """
-    month = F.trunc("batch_date", "month").alias("batch_month")
-    spread = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_month))
-    (df.withColumn("batch_month", month).repartition("batch_month", spread)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_month").parquet(path))
+    checked = feed_ops.check_feed(feed)
+    (checked.hint("rebalance", "batch_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path))
+    return feed.sparkSession.read.schema(checked.schema).parquet(path)
 
 
-def stage_feed(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Validate the feed and write its valid and rejected rows; returns both paths."""
-    valid, rejected = feed_ops.validate_feed(read_table(spark, data_dir, "sales_feed"))
-    staging, quarantine = job_dir(spark, "feed", "staging"), job_dir(spark, "feed", "quarantine")
-    _write_by_batch(valid, staging)
-    _write_by_batch(rejected, quarantine)
-    return staging, quarantine
+def stage_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged table of a data set after staging its feed."""
+    return stage_batches(read_table(spark, data_dir, "sales_feed"), data_set_dir(spark, data_dir, "feed", "staged"))
 
 
 def ingest_sales_feed(spark, data_dir):
-    staging, _ = stage_feed(spark, data_dir)
-    return spark.read.parquet(staging).select(*feed_ops.FEED_COLUMNS)
+    return feed_ops.accepted(stage_feed(spark, data_dir))
 
 
 def quarantine_sales_feed(spark, data_dir):
-    _, quarantine = stage_feed(spark, data_dir)
-    return spark.read.parquet(quarantine).select(*feed_ops.FEED_COLUMNS, "reason", "copies")
+    return feed_ops.rejected(stage_feed(spark, data_dir))
 
 
-def merge_sales_feed(spark, data_dir):
-    """Upsert the staged feed into the current sales; conflicting ids are set aside."""
-    staging, _ = stage_feed(spark, data_dir)
-    valid = spark.read.parquet(staging).select(*feed_ops.FEED_COLUMNS)
+def merge_sales_feed(spark, data_dir, gate_column: str | None = None):
+    """Upsert all staged batches into the current sales; conflicting ids are set aside.
+
+    The merged table follows from the sales table and the staged batches alone, so merging again, or after a
+    stop, gives the same table. It is written to a version folder named after the batches that it holds, and
+    readers of the version before are not disturbed. With ``gate_column`` the job stops before it writes if the
+    merged column breaks a rule of the quality gate.
+    """
+    valid = feed_ops.accepted(stage_feed(spark, data_dir))
     current = sales.current_sales(read_table(spark, data_dir, "sales_transactions"))
     merged, conflicts = feed_ops.merge_feed(current, valid)
+    if gate_column is not None:
+        checks.enforce_gate(checks.quality_gate(merged, gate_column))
     batches = valid.agg(F.max("batch_date"), F.count_distinct("batch_date")).first()
     version = f"through={batches[0]}_batches={batches[1]}"
-    conflicts.write.mode("overwrite").parquet(job_dir(spark, "feed", "conflicts", version))
-    path = job_dir(spark, "feed", "merged", version)
+    conflicts.write.mode("overwrite").parquet(data_set_dir(spark, data_dir, "feed", "conflicts", version))
+    path = data_set_dir(spark, data_dir, "feed", "merged", version)
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablelens.operators import checks, drift, profiling
 from tablelens.sources import baselines as bl
-from tablelens.sources.tables import PROJECT_TABLES, job_dir, path_exists, read_table
+from tablelens.sources.tables import PROJECT_TABLES, data_set_dir, path_exists, read_table
 
 SALES = "sales_transactions"
 FEED = "sales_feed"
@@ -24,16 +24,21 @@ def _sales(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, SALES)
 
 
-def _store(spark, data_dir) -> DataFrame:
-    return read_table(spark, data_dir, "profile_baselines")
+def _store(spark, data_dir, store: str | None = None) -> DataFrame:
+    """The baseline store at the path ``store``, or the saves that the data set came with."""
+    return spark.read.parquet(store) if store else read_table(spark, data_dir, "profile_baselines")
 
 
 def sales_profile(spark, data_dir) -> DataFrame:
     return profiling.profile_table(_sales(spark, data_dir), SALES)
 
 
-def _baseline(spark, data_dir) -> DataFrame:
-    return bl.load_baselines(_store(spark, data_dir))
+def _baseline(spark, data_dir, store: str | None = None) -> DataFrame:
+    return bl.load_baselines(_store(spark, data_dir, store))
+
+
+def _drift_side(spark, data_dir) -> DataFrame:
+    return profiling.profile_types_and_nulls(_sales(spark, data_dir), SALES)
 
 
 def profile_row_count(spark, data_dir):
@@ -64,53 +69,49 @@ def profile_all_tables(spark, data_dir):
     return profiling.profile_tables({t: read_table(spark, data_dir, t) for t in PROJECT_TABLES})
 
 
-def load_baselines(spark, data_dir):
+def load_baselines(spark, data_dir, store: str | None = None):
     """Latest valid baseline per table; bad saves are written aside with a reason."""
-    store = _store(spark, data_dir)
-    bl.quarantined_saves(store).write.mode("overwrite").parquet(job_dir(spark, "baselines", "quarantine"))
-    return bl.load_baselines(store)
-
-
-def baseline_store_path(spark: SparkSession) -> str:
-    return job_dir(spark, "baselines", "store")
+    saves = _store(spark, data_dir, store)
+    bl.quarantined_saves(saves).write.mode("overwrite").parquet(data_set_dir(spark, data_dir, "baselines", "quarantine"))
+    return bl.load_baselines(saves)
 
 
 def working_store(spark: SparkSession, data_dir: str) -> str:
-    """The job's own baseline store, seeded once from the data set's saves.
+    """The path of the data set's own baseline store, which starts with the saves that the data set came with.
 
-    The data set's store is read-only input; saves are appended to this copy.
+    The data set itself is only read. Pass the path as ``store`` to load baselines, or compare with them, as saved here.
     """
-    path = baseline_store_path(spark)
-    if not path_exists(spark, path):
+    path = data_set_dir(spark, data_dir, "baselines", "store")
+    if not path_exists(spark, path + "/_SUCCESS"):
         _store(spark, data_dir).write.mode("overwrite").parquet(path)
     return path
 
 
 def save_baselines(spark, data_dir, saved_at: dt.datetime | None = None):
-    """Append the current profiles of the two sales tables to the baseline store."""
-    saved_at = saved_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """Append the current profiles of the two sales tables to the data set's baseline store."""
+    saved_at = saved_at or dt.datetime.now(dt.timezone.utc)
     profile = profiling.profile_tables({SALES: _sales(spark, data_dir), FEED: read_table(spark, data_dir, FEED)})
     return bl.save_baselines(profile, working_store(spark, data_dir), saved_at)
 
 
-def drift_all(spark, data_dir):
-    return drift.drift_all(sales_profile(spark, data_dir), _baseline(spark, data_dir))
+def drift_all(spark, data_dir, store: str | None = None):
+    return drift.drift_all(_drift_side(spark, data_dir), _baseline(spark, data_dir, store))
 
 
-def drift_new_columns(spark, data_dir):
-    return drift.drift_new_columns(sales_profile(spark, data_dir), _baseline(spark, data_dir))
+def drift_new_columns(spark, data_dir, store: str | None = None):
+    return drift.drift_new_columns(_drift_side(spark, data_dir), _baseline(spark, data_dir, store))
 
 
-def drift_removed_columns(spark, data_dir):
-    return drift.drift_removed_columns(sales_profile(spark, data_dir), _baseline(spark, data_dir))
+def drift_removed_columns(spark, data_dir, store: str | None = None):
+    return drift.drift_removed_columns(_drift_side(spark, data_dir), _baseline(spark, data_dir, store))
 
 
-def drift_dtype_changes(spark, data_dir):
-    return drift.drift_dtype_changes(sales_profile(spark, data_dir), _baseline(spark, data_dir))
+def drift_dtype_changes(spark, data_dir, store: str | None = None):
+    return drift.drift_dtype_changes(_drift_side(spark, data_dir), _baseline(spark, data_dir, store))
 
 
-def drift_null_rate_shifts(spark, data_dir):
-    return drift.drift_null_rate_shifts(sales_profile(spark, data_dir), _baseline(spark, data_dir))
+def drift_null_rate_shifts(spark, data_dir, store: str | None = None):
+    return drift.drift_null_rate_shifts(_drift_side(spark, data_dir), _baseline(spark, data_dir, store))
 
 
 def drift_all_tables(spark, data_dir):
@@ -129,8 +130,8 @@ def baseline_history_drift(spark, data_dir):
 
 
 def feed_drift_vs_sales(spark, data_dir):
-    base = profiling.profile_table(_sales(spark, data_dir), FEED)
-    cur = profiling.profile_table(read_table(spark, data_dir, FEED), FEED)
+    base = profiling.profile_types_and_nulls(_sales(spark, data_dir), FEED)
+    cur = profiling.profile_types_and_nulls(read_table(spark, data_dir, FEED), FEED)
     return drift.drift_all(cur, base)
 
 
@@ -181,18 +182,24 @@ def duplicate_rows(spark, data_dir):
 
 
 def data_quality_run(spark: SparkSession, data_dir: str, model=None, run_id: str | None = None,
-                     saved_at: dt.datetime | None = None) -> DataFrame:
-    """Profile the sales table, diff it against its baseline, report, then save.
+                     saved_at: dt.datetime | None = None, table: str = SALES, store: str | None = None) -> DataFrame:
+    """Profile a table, diff it against its baseline, report, then save.
+
+    ``store`` is the path of the baseline store that the run compares with and appends to, such as
+    :func:`working_store`. Without one the run compares with the saves that the data set came with, and keeps
+    its own store in the run's folder.
 
     The profile and the drift summary are written to the run's folder before
     the new baseline is appended, so the comparison always uses the old
     baseline. A run id names the run: a rerun with the same id after a stop
     finds its summary and its save already written and adds nothing.
     """
-    saved_at = saved_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    saved_at = saved_at or dt.datetime.now(dt.timezone.utc)
     run_id = run_id or saved_at.strftime("%Y%m%dT%H%M%S%f")
-    run_dir = job_dir(spark, "quality_runs", run_id)
-    store_path = working_store(spark, data_dir)
+    run_dir = data_set_dir(spark, data_dir, "quality_runs", table, run_id)
+    store_path = store or run_dir + "/store"
+    if not path_exists(spark, store_path + "/_SUCCESS"):
+        _store(spark, data_dir).write.mode("overwrite").parquet(store_path)
     meta_path = run_dir + "/meta"
     if path_exists(spark, meta_path):
         saved_at = spark.read.parquet(meta_path).first()["saved_at"]
@@ -201,10 +208,10 @@ def data_quality_run(spark: SparkSession, data_dir: str, model=None, run_id: str
     summary_path = run_dir + "/summary"
     if not path_exists(spark, summary_path):
         store = spark.read.parquet(store_path)
-        profile = sales_profile(spark, data_dir)
+        profile = profiling.profile_table(read_table(spark, data_dir, table), table)
         profile.write.mode("overwrite").parquet(run_dir + "/profile")
         profile = spark.read.parquet(run_dir + "/profile")
-        baseline = bl.load_baselines(store).where(F.col("table_name") == SALES)
+        baseline = bl.load_baselines(store).where(F.col("table_name") == table)
         d = drift.drift_all(profile, baseline)
         d.write.mode("overwrite").parquet(run_dir + "/drift")
         d = spark.read.parquet(run_dir + "/drift")
@@ -230,7 +237,7 @@ def data_quality_run(spark: SparkSession, data_dir: str, model=None, run_id: str
                 run_dir + "/report")
         summary.write.mode("overwrite").parquet(summary_path)
     already_saved = (spark.read.parquet(store_path)
-                     .where((F.col("table_name") == SALES)
+                     .where((F.col("table_name") == table)
                             & (F.col("saved_at") == F.lit(saved_at).cast("timestamp"))).limit(1).count() > 0)
     marker = run_dir + "/saved"
     if not path_exists(spark, marker) and not already_saved:

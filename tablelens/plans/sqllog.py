@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelens.operators import assistant, compare, sqltext
 from tablelens.sources import questions as qs
-from tablelens.sources.tables import job_dir, read_table, register_views
+from tablelens.sources.tables import data_set_dir, job_dir, new_run_token, read_table, register_views
 
 SALES = "sales_transactions"
 
@@ -23,7 +23,7 @@ def _attempts(spark, data_dir) -> DataFrame:
 def load_questions(spark, data_dir):
     """Clean questions; the rows set aside are written with their reason."""
     clean, dropped = qs.split_questions(read_table(spark, data_dir, "eval_questions"))
-    dropped.write.mode("overwrite").parquet(job_dir(spark, "questions", "quarantine"))
+    dropped.write.mode("overwrite").parquet(data_set_dir(spark, data_dir, "questions", "quarantine"))
     return clean
 
 
@@ -77,5 +77,5 @@ def run_guarded_query(spark, data_dir, max_rows: int = 200):
     register_views(spark, data_dir)
     q = valid_questions(spark, data_dir).select(
         "question_id", assistant.guarded_sql_text(F.col("reference_sql")).alias("sql"))
-    runs = assistant.run_guarded_queries(spark, q, max_rows)
-    return q.join(runs, "sql", "left").select("question_id", "status", F.col("row_count").cast("int"))
+    runs, rows = assistant.run_guarded_queries(spark, q, job_dir(spark, "guarded", new_run_token()), max_rows)
+    return q.join(assistant.run_summary(runs, rows), "sql", "left").select("question_id", "status", "row_count")

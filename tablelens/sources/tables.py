@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 PROJECT_TABLES = (
     "sales_transactions", "sales_feed", "catalog_columns", "profile_baselines",
@@ -19,8 +21,15 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A named table of a data-set folder (one Parquet file or folder per table)."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """A named table of a data-set folder (one Parquet file or folder per table).
+
+    Times stored without a zone are read as UTC, so every time column is a ``timestamp``.
+    """
+    table = spark.read.parquet(table_path(base_dir, name))
+    if not any(isinstance(f.dataType, T.TimestampNTZType) for f in table.schema):
+        return table
+    fields = [T.StructField(f.name, T.TimestampType()) if isinstance(f.dataType, T.TimestampNTZType) else f for f in table.schema]
+    return spark.read.schema(T.StructType(fields)).parquet(table_path(base_dir, name))
 
 
 def register_views(spark: SparkSession, base_dir: str, names=PROJECT_TABLES) -> None:
@@ -57,16 +66,30 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_work_dir(spark), "tablelens", *parts)
 
 
+def data_set_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder below the shared work folder for what jobs keep about one data set."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return job_dir(spark, f"data-{name}", *parts)
+
+
 def new_run_token() -> str:
     return uuid.uuid4().hex
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path for it, so that any store works."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file-system path exists, asked through Hadoop so any store works."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    files, path = _file_system(spark, path)
+    return bool(files.exists(path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, path = _file_system(spark, path)
+    return bool(files.exists(path)) and bool(files.getFileStatus(path).isDirectory())
 
 
 def write_and_reload(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

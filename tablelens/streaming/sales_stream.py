@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tablelens.functions.numeric import round_half_up, safe_rate
 from tablelens.operators.profiling import quoted
-from tablelens.sources.tables import job_dir, read_table, table_path
+from tablelens.sources.tables import data_set_dir, is_folder, read_table, table_path
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,7 +30,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = read_table(spark, data_dir, name).schema
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(schema)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
@@ -42,9 +42,9 @@ def utc_date(col: Column, dtype: T.DataType) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
 
 
-def run_updates(stream: DataFrame, name: str, spark: SparkSession) -> str:
+def run_updates(stream: DataFrame, name: str, spark: SparkSession, data_dir: str) -> str:
     """Run a streaming aggregate over all available input; returns its updates folder."""
-    base = job_dir(spark, "streams", name)
+    base = data_set_dir(spark, data_dir, "streams", name)
     updates = os.path.join(base, "updates")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +78,7 @@ def stream_null_rates(spark: SparkSession, data_dir: str, table: str = "sales_tr
     agg = stream.groupBy(day.alias("load_day")).agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(quoted(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)])
-    current = latest_updates(spark, run_updates(agg, f"null_rates_{table}", spark), ["load_day"])
+    current = latest_updates(spark, run_updates(agg, f"null_rates_{table}", spark, data_dir), ["load_day"])
     per_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("long").alias("null_count"))
                            for i, c in enumerate(columns)])
     return (current.select("load_day", "rows", F.inline(per_column))
@@ -98,7 +98,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, table: str = "sales
     version = F.struct("ingested_at", "order_date", "revenue", "quantity")
     agg = stream.groupBy("transaction_id").agg(F.max_by(version, F.col("ingested_at")).alias("v")).select(
         "transaction_id", "v.ingested_at", "v.order_date", "v.revenue", "v.quantity")
-    updates = run_updates(agg, f"current_versions_{table}", spark)
+    updates = run_updates(agg, f"current_versions_{table}", spark, data_dir)
     rows = spark.read.parquet(updates)
     current = (rows.groupBy("transaction_id")
                .agg(F.max_by(F.struct("order_date", "revenue", "quantity"),

@@ -95,7 +95,7 @@ def compare_tol(ref, agt, tol):
             if not (is_num(p) and is_num(q)):
                 return False
             try:
-                if abs(Decimal(p) - Decimal(q)) > Decimal(str(tol)).quantize(Decimal("0.01"), ROUND_HALF_UP):
+                if abs(Decimal(p) - Decimal(q)) > Decimal(str(tol)):
                     return False
             except InvalidOperation:
                 return False

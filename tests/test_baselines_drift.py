@@ -94,3 +94,39 @@ def test_profile_table(spark, data_root, scale):
         else:
             assert r.min_value is None and r.avg_value is None
     assert not any(isinstance(v, float) and math.isnan(v) for r in rows.values() for v in r)
+
+
+def test_saved_baselines_are_loaded_and_end_the_drift(spark, data_root):
+    from tablelens.plans import quality
+    data_dir = f"{data_root}/sf0.001"
+    before = {r.table_name for r in quality.load_baselines(spark, data_dir).collect()}
+    saved = quality.save_baselines(spark, data_dir).collect()
+    assert {r.table_name for r in saved} == {"sales_transactions", "sales_feed"}
+    store = quality.working_store(spark, data_dir)
+    columns = ["column_name", "dtype", "row_count", "null_count", "null_rate", "distinct_count", "min_value", "max_value", "avg_value", "stddev_value"]
+    loaded = quality.load_baselines(spark, data_dir, store)
+    want = {tuple(r) for r in quality.profile_table(spark, data_dir).select(columns).collect()}
+    assert {tuple(r) for r in loaded.where("table_name = 'sales_transactions'").select(columns).collect()} == want
+    assert {r.table_name for r in loaded.collect()} >= before
+    assert quality.drift_all(spark, data_dir, store).count() == 0
+    assert "ingested_at" not in {r.column_name for r in quality.drift_all(spark, data_dir).where("change = 'dtype_change'").collect()}
+
+
+def test_approximate_distinct_values_are_exact_for_small_columns(spark, data_root):
+    from tablelens.plans import quality
+    data_dir = f"{data_root}/sf0.001"
+    exact = {r.column_name: r.distinct_count for r in quality.profile_distinct(spark, data_dir).collect()}
+    for row in quality.profile_distinct_approx(spark, data_dir).collect():
+        assert row.approx_distinct == exact[row.column_name] or exact[row.column_name] > 10_000
+
+
+def test_a_stopped_evaluation_is_logged_once(spark, data_root):
+    from tablelens.plans import evaluation
+    data_dir = f"{data_root}/sf0.001"
+    done = evaluation.evaluate_runs(spark, data_dir).collect()
+    log = evaluation.working_log(spark, data_dir)
+    n = spark.read.parquet(log).count()
+    evaluation._log(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(log)  # as if stopped before the append
+    again = evaluation.evaluate_runs(spark, data_dir).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, done))
+    assert spark.read.parquet(log).count() == n

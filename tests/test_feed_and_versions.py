@@ -104,3 +104,28 @@ def test_sales_corrections(spark, data_root, scale):
     got = {r.transaction_id: (r.versions, r.first_revenue, r.current_revenue, r.first_quantity, r.current_quantity)
            for r in sales_queries.sales_corrections(spark, data_dir).collect()}
     assert got == want
+
+
+def test_staging_keeps_other_batches_and_replaces_corrected_ones(spark, tmp_path):
+    import datetime as dt
+    from tablelens.operators import feed as feed_ops
+    schema = "transaction_id long, batch_date date, order_date date, product string, region string, revenue double, quantity double, channel string"
+    day = lambda d: dt.date(2024, 3, d)
+    # Made-up feed rows; the second of 1 March has a fractional quantity.
+    first = [(1, day(1), day(1), "p", "r", 1.0, 1.0, "web"), (2, day(1), day(1), "p", "r", 1.0, 1.5, "web")]
+    second = [(3, day(2), day(2), "p", "r", 1.0, 1.0, "web")]
+    path = str(tmp_path / "staged")
+    for rows in (first, second, second):
+        staged = feed.stage_batches(spark.createDataFrame(rows, schema), path)
+    assert sorted(r.transaction_id for r in feed_ops.accepted(staged).collect()) == [1, 3]
+    assert [r.transaction_id for r in feed_ops.rejected(staged).collect()] == [2]
+    corrected = [first[0], (*first[1][:6], 2.0, "web")]
+    staged = feed.stage_batches(spark.createDataFrame(corrected, schema), path)
+    assert sorted(r.transaction_id for r in feed_ops.accepted(staged).collect()) == [1, 2, 3]
+    assert feed_ops.rejected(staged).count() == 0
+
+
+def test_gate_stops_the_merge_before_it_writes(spark, data_root):
+    from tablelens.operators.checks import QualityGateFailed
+    with pytest.raises(QualityGateFailed):
+        feed.merge_sales_feed(spark, f"{data_root}/odd", gate_column="revenue")

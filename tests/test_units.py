@@ -87,14 +87,43 @@ def test_guard_text():
     assert assistant.guard_text("SELECT reflect('java.lang.System', 'exit', '0')") is not None
     assert assistant.guard_text("sales_transactions") is not None
     assert assistant.guard_text(None) is not None
+    for good in ("SELECT 'a;b'", "-- all; rows\nSELECT 1", "SELECT 1 /* drop */ AS \"delete\"", "SELECT a AS `drop` FROM t",
+                 "SELECT transform(array(1), x -> x + 1)", "SELECT 'it\\'s; ok'", "SELECT * FROM a JOIN b USING (k)"):
+        assert assistant.guard_text(good) is None, good
+    for bad in ("SELECT `reflect`('java.lang.System', 'exit')", "SELECT TRANSFORM(a) USING 'cat' FROM t", "SELECT '' ; DROP TABLE t"):
+        assert assistant.guard_text(bad) is not None, bad
 
 
-def test_guarded_run_has_no_side_effect(spark):
+def run_all(texts, folder):
+    runs = assistant.run_guarded_queries(texts.sparkSession, texts, str(folder / "run"), max_rows=30)
+    return {r.sql: (r.status, r.row_count, r.preview) for r in assistant.run_summary(*runs, preview_rows=2).collect()}
+
+
+def test_guarded_run_evaluates_every_column_and_keeps_order(spark, tmp_path):
+    good = "SELECT id AS `a;b`, 'x\"' AS t, NULL AS t FROM range(50) ORDER BY id DESC"
+    texts = spark.createDataFrame([(t,) for t in (good, "SELECT 1/0", "SELECT CAST('a' AS INT) FROM range(2)", "SELECT 1 WHERE false", good)], "sql string")
+    got = run_all(texts, tmp_path)
+    assert got[good] == ("ok", 30, '[{"a;b":49,"t":"x\\"","t":null},{"a;b":48,"t":"x\\"","t":null}]')
+    assert got["SELECT 1/0"] == ("failed", None, None) == got["SELECT CAST('a' AS INT) FROM range(2)"]
+    assert got["SELECT 1 WHERE false"] == ("ok", 0, "[]")
+
+
+def test_model_calls_are_spread_over_tasks(spark):
+    prompts = spark.range(40).repartition(1).selectExpr("cast(id as string) AS prompt")
+
+    def task_of(system, prompt):
+        from pyspark import TaskContext
+        return str(TaskContext.get().partitionId())
+
+    assert len({r.reply for r in assistant.complete_prompts(prompts, task_of, "").collect()}) > 4
+
+
+def test_guarded_run_has_no_side_effect(spark, tmp_path):
     spark.createDataFrame([(1,)], "a int").createOrReplaceTempView("guard_probe")
     texts = spark.createDataFrame([("SELECT a FROM guard_probe",), ("DROP VIEW guard_probe",),
                                    ("SELECT missing FROM guard_probe",)], "sql string")
-    got = {r.sql: (r.status, r.row_count) for r in assistant.run_guarded_queries(spark, texts).collect()}
-    assert got["SELECT a FROM guard_probe"] == ("ok", 1)
+    got = run_all(texts, tmp_path)
+    assert got["SELECT a FROM guard_probe"][:2] == ("ok", 1)
     assert got["DROP VIEW guard_probe"][0] == "rejected"
     assert got["SELECT missing FROM guard_probe"][0] == "failed"
     assert spark.table("guard_probe").count() == 1
@@ -110,6 +139,7 @@ def test_profile_odd_columns(spark):
     assert rows["m"].distinct_count == 2 and rows["arr"].distinct_count == 2
     assert rows["a.b"].stddev_value == 0.0 and rows["s"].min_value is None
     empty = profiling.profile_table(df.limit(0), "t").collect()
+    assert len(empty) == len(profiling.profile_distinct(df.limit(0)).collect()) == 5
     assert all(r.row_count == 0 and r.null_rate == 0.0 and r.distinct_count == 0 for r in empty)
 
 

@@ -117,10 +117,15 @@ def _repeated(rows: DataFrame) -> DataFrame:
     return rows.repartition("key", "deal").sortWithinPartitions("key").mapInArrow(_repeated_rows, "key long, doc_id long, span long")
 
 
-def _stretches(texts: list) -> tuple:
-    """For each document its anchors' keys, first starts, distances and bytes; hot anchors give each string apart."""
-    columns: tuple[list, ...] = ([], [], [], [])
-    for row in texts:
+def _stretches(rows: list) -> tuple:
+    """For each document its anchors' keys, first starts, distances and bytes; hot anchors give each string apart.
+
+    Of equal bytes in several places of ``rows`` only the first place gives them. The others are known to repeat
+    and give their length instead of a distance, under a key that spreads them.
+    """
+    first: dict[bytes, tuple[int, int]] = {}
+    found: list[list[tuple[int, int, int, bytes]]] = []
+    for row in rows:
         own: list[tuple[int, int, int, bytes]] = []
         for place in row["places"]:
             start, strings = divmod(place["span"], PACK)
@@ -131,6 +136,15 @@ def _stretches(texts: list) -> tuple:
                     own.append((xxh3_64_intdigest(string) - (1 << 63), at, 0, string))
             else:
                 own.append((place["key"], start, distance, row["text"][start : start + strings + LENGTH - 1]))
+        for _, start, _, part in own:
+            place = row["doc_id"], start
+            if first.setdefault(part, place) > place:
+                first[part] = place
+        found.append(own)
+    columns: tuple[list, ...] = ([], [], [], [])
+    for row, own in zip(rows, found, strict=True):
+        owner = row["doc_id"]
+        own = [each if first[each[3]] == (owner, each[1]) else (owner, each[1], len(each[3]), None) for each in own]
         for column, values in zip(columns, zip(*own, strict=True), strict=True):
             column.append(values)
     return columns
@@ -205,6 +219,9 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for own_key, owner, start, at, part in zip(*(column.to_pylist() for column in batch.columns)):
+            if part is None:
+                found.append((owner, start, start + at))
+                continue
             if own_key != key:
                 close_key()
                 key = own_key
@@ -263,7 +280,7 @@ def drop_repeated_bytes(docs: DataFrame, hot: int = HOT) -> DataFrame:
     )
     texts = texts.repartition("doc_id")
     stretches = map_column(
-        texts.join(places, "doc_id").select("doc_id", F.struct("text", "places").alias("row")), "row", lambda: _stretches,
+        texts.join(places, "doc_id").select("doc_id", F.struct("doc_id", "text", "places").alias("row")), "row", lambda: _stretches,
         "keys array<long>, starts array<long>, distances array<long>, parts array<binary>",
     ).select("doc_id", F.inline(F.arrays_zip("keys", "starts", "distances", "parts")))
     stretches = stretches.select("keys", "doc_id", "starts", "distances", "parts").repartition("keys").sortWithinPartitions("keys", "doc_id", "starts")

@@ -274,8 +274,10 @@ def drop_repeated_bytes(docs: DataFrame, hot: int = HOT) -> DataFrame:
     dealt = "key long, doc_id long, span long, deal long"
     rows = _repeated(texts.mapInArrow(lambda batches: _dealt(_anchor_rows(batches)), dealt))
     rows = saved(_repeated(rows.join(copies, "doc_id", "left_anti").select(PLACE).mapInArrow(_dealt, dealt)))
-    crowded = rows.groupBy("key").count().filter(F.col("count") > hot).select("key", F.lit(True).alias("hot"))
-    places = rows.join(crowded, "key", "left").groupBy("doc_id").agg(
+    crowded = rows.groupBy("key").count().filter(F.col("count") > hot).select(
+        "key", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))).alias("deal"), F.lit(True).alias("hot")
+    )
+    places = rows.withColumn("deal", F.pmod("doc_id", F.lit(DEALS))).join(crowded, ["key", "deal"], "left").groupBy("doc_id").agg(
         F.collect_set(F.struct("key", "span", F.coalesce("hot", F.lit(False)).alias("hot"))).alias("places")
     )
     texts = texts.repartition("doc_id")

@@ -15,6 +15,17 @@ def round_half_up(col: Column | str, places: int) -> Column:
     return F.round(F.col(col) if isinstance(col, str) else col, places)
 
 
+def money_sum(col: str) -> Column:
+    """Sum of an amount column without the drift that adding doubles builds up.
+
+    Amounts of up to four decimals are added as decimals. If any amount has
+    more, is not finite or is too large for that, all are added as doubles.
+    """
+    exact = F.col(col).try_cast("decimal(18,4)")
+    inexact = F.col(col).isNotNull() & ~exact.cast("double").eqNullSafe(F.col(col))
+    return F.when(F.count_if(inexact) > 0, F.sum(col)).otherwise(F.sum(exact).cast("double"))
+
+
 def safe_rate(numerator: Column, denominator: Column, places: int) -> Column:
     """``numerator / denominator`` rounded, or 0 when the denominator is 0."""
     return F.when(denominator == 0, F.lit(0.0)).otherwise(

@@ -41,6 +41,37 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason", "copies")
 
 
+def latest_batches(valid: DataFrame) -> DataFrame:
+    """Per transaction id, ``b``: its latest batch date, the rows ``n`` it has there, and one of them."""
+    values = F.struct("order_date", "product", "region", "revenue", "quantity", "channel")
+    per_batch = valid.groupBy("transaction_id", "batch_date").agg(
+        F.count(F.lit(1)).alias("n"), F.any_value(values).alias("row"))
+    return per_batch.groupBy("transaction_id").agg(
+        F.max_by(F.struct("batch_date", "n", "row"), F.col("batch_date")).alias("b"))
+
+
+def batch_freshness(checked: DataFrame, deliveries: DataFrame, late_after_hours: int = 48) -> DataFrame:
+    """Rows staged, rejected and merged and files received, for every day from the first batch to the last.
+
+    ``checked`` comes from :func:`check_feed`. A file is late when it arrives more than ``late_after_hours``
+    after its batch date begins (UTC). A day on which nothing came has a row of zeros.
+    """
+    rows = checked.groupBy("batch_date").agg(
+        F.count_if(F.col("reason").isNull()).alias("staged_rows"), F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"))
+    merged = latest_batches(accepted(checked)).where(F.col("b.n") == 1).groupBy(F.col("b.batch_date").alias("batch_date")).agg(
+        F.count(F.lit(1)).alias("merged_rows"))
+    delay = F.unix_micros("received_at") - F.unix_date("batch_date").cast("long") * 86_400_000_000
+    files = deliveries.dropDuplicates().groupBy("batch_date").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(delay > late_after_hours * 3_600_000_000).alias("late_files"),
+        F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"))
+    found = rows.join(merged, "batch_date", "left").join(files, "batch_date", "full_outer")
+    ends = rows.select("batch_date").union(files.select("batch_date")).agg(F.min("batch_date").alias("lo"), F.max("batch_date").alias("hi"))
+    days = ends.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("batch_date"))
+    counts = ["staged_rows", "rejected_rows", "merged_rows", "files", "late_files"]
+    return days.join(found, "batch_date", "left").fillna(0, counts).select(
+        "batch_date", *counts, "first_received_at", "last_received_at")
+
+
 def merge_feed(current: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(merged current sales, ids whose latest batch holds conflicting rows).
 
@@ -48,10 +79,7 @@ def merge_feed(current: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFra
     whose latest batch disagrees keeps its current row (or stays absent).
     """
     value_cols = ["order_date", "product", "region", "revenue", "quantity", "channel"]
-    per_batch = valid.groupBy("transaction_id", "batch_date").agg(
-        F.count(F.lit(1)).alias("n"), F.any_value(F.struct(*value_cols)).alias("row"))
-    latest = per_batch.groupBy("transaction_id").agg(
-        F.max_by(F.struct("batch_date", "n", "row"), F.col("batch_date")).alias("b"))
+    latest = latest_batches(valid)
     winners = latest.where(F.col("b.n") == 1).select(
         "transaction_id", *[F.col(f"b.row.{c}").alias(c) for c in value_cols])
     conflicts = latest.where(F.col("b.n") > 1).select(

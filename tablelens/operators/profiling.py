@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -259,3 +259,29 @@ def profile_tables(tables: dict[str, DataFrame], approx: bool = False) -> DataFr
         p = profile_table(df, name, approx=approx)
         out = p if out is None else out.unionByName(p)
     return out
+
+
+def profile_history(df: DataFrame, loaded_column: str) -> DataFrame:
+    """Row, NULL and distinct counts of every column as the table stood at the end of each month of loading.
+
+    A value counts from the first month in which it was loaded, so each distinct value is counted once and the
+    months are then added up; no month reads the rows of the months before it again. Months are in UTC.
+    """
+    fields = df.schema.fields
+    day = F.date_from_unix_date(F.floor(F.unix_micros(quoted(loaded_column)) / F.lit(86_400_000_000)).cast("int"))
+    month = F.trunc(day, "month").alias("month")
+    counted = df.groupBy(month).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(quoted(f.name).isNull()).alias(f"nc{i}") for i, f in enumerate(fields)])
+    loads = counted.select("month", "rows", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("ordinal"), F.lit(f.name).alias("column_name"), F.col(f"nc{i}").alias("nulls")) for i, f in enumerate(fields)])))
+    values = df.select(month, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("ordinal"), distinct_key(f.name, f.dataType).alias("v")) for i, f in enumerate(fields)])))
+    new = (values.groupBy("ordinal", "v").agg(F.min("month").alias("month"))
+           .groupBy("ordinal", "month").agg(F.count(F.lit(1)).alias("new_values")))
+    so_far = Window.partitionBy("ordinal").orderBy("month")
+    total = lambda name: F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast("long")
+    return (loads.join(new, ["ordinal", "month"], "left")
+            .select("month", "column_name", total("rows").alias("row_count"), total("nulls").alias("null_count"),
+                    total("new_values").alias("distinct_count"))
+            .select("month", "column_name", "row_count", "null_count",
+                    safe_rate(F.col("null_count"), F.col("row_count"), 4).alias("null_rate"), "distinct_count"))

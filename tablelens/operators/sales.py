@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.functions.numeric import round_half_up
+from tablelens.functions.numeric import money_sum, round_half_up
 from tablelens.functions.text import canonical_key
 
 
 def _rounded_sum(col: str) -> Column:
-    return round_half_up(F.sum(col), 2)
+    return round_half_up(money_sum(col), 2)
 
 
 def total_revenue(sales: DataFrame) -> DataFrame:
@@ -233,16 +233,36 @@ def clean_product_revenue(current: DataFrame) -> DataFrame:
     """
     per_raw = current.groupBy(F.col("product").alias("raw")).agg(
         F.count(F.lit(1)).alias("sales"),
-        F.sum("revenue").alias("revenue"),
+        money_sum("revenue").alias("revenue"),
         F.count("revenue").alias("revenue_rows"),
         F.sum("quantity").alias("quantity"))
     keyed = per_raw.select(canonical_key(F.col("raw")).alias("product_key"), "sales", "revenue",
                            "revenue_rows", "quantity")
     per_key = keyed.groupBy("product_key").agg(
         F.sum("sales").cast("long").alias("sales"),
-        F.when(F.sum("revenue_rows") > 0, round_half_up(F.sum("revenue"), 2)).alias("total_revenue"),
+        F.when(F.sum("revenue_rows") > 0, _rounded_sum("revenue")).alias("total_revenue"),
         F.sum("quantity").cast("long").alias("total_quantity"))
     grand = per_key.select(F.sum("total_revenue")).scalar()
     share = round_half_up(F.try_divide(F.col("total_revenue"), F.col("grand")), 4)
     return (per_key.withColumn("grand", grand)
             .select("product_key", "sales", "total_revenue", "total_quantity", share.alias("share")))
+
+
+def customer_accounts(current: DataFrame) -> DataFrame:
+    """Purchases, revenue and email spellings of every customer account.
+
+    An account is the canonical key of ``customer_email``; rows without one are
+    left out. Rows are first summed per stored email and day, so that an account
+    with very many sales is combined before any shuffle by account, and the
+    Unicode step reads those sums only.
+    """
+    daily = current.where(F.col("customer_email").isNotNull()).groupBy("customer_email", "order_date").agg(
+        F.count(F.lit(1)).alias("sales"), money_sum("revenue").alias("revenue"))
+    keyed = daily.withColumn("email_key", canonical_key(F.col("customer_email"))).where(F.col("email_key").isNotNull())
+    return keyed.groupBy("email_key").agg(
+        F.count_distinct("customer_email").alias("spellings"),
+        F.sum("sales").cast("long").alias("sales"),
+        F.count_distinct("order_date").alias("order_days"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        _rounded_sum("revenue").alias("total_revenue"))

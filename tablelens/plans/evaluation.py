@@ -105,6 +105,11 @@ def question_regressions(spark, data_dir):
     return evaluate.question_regressions(scores(spark, data_dir), _attempts(spark, data_dir))
 
 
+def suite_regressions(spark, data_dir):
+    scored = _written(scores(spark, data_dir), spark, "scores")
+    return evaluate.suite_regressions(scored, _attempts(spark, data_dir), valid_questions(spark, data_dir))
+
+
 def evaluate_runs(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
     """Score every run, store the scores, append one summary per run to :func:`working_log`.
 

@@ -59,3 +59,9 @@ def merge_sales_feed(spark, data_dir, gate_column: str | None = None):
     path = data_set_dir(spark, data_dir, "feed", "merged", version)
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def feed_batch_freshness(spark, data_dir, late_after_hours: int = 48):
+    """Per batch date: rows staged, rejected and merged, and when its files arrived."""
+    return feed_ops.batch_freshness(
+        stage_feed(spark, data_dir), read_table(spark, data_dir, "feed_deliveries"), late_after_hours)

@@ -8,6 +8,8 @@ folder and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +67,10 @@ def profile_table(spark, data_dir):
     return sales_profile(spark, data_dir)
 
 
+def profile_history(spark, data_dir):
+    return profiling.profile_history(_sales(spark, data_dir), "ingested_at")
+
+
 def profile_all_tables(spark, data_dir):
     return profiling.profile_tables({t: read_table(spark, data_dir, t) for t in PROJECT_TABLES})
 
@@ -246,6 +252,19 @@ def data_quality_run(spark: SparkSession, data_dir: str, model=None, run_id: str
     return spark.read.parquet(summary_path)
 
 
+def quality_run_all_tables(spark: SparkSession, data_dir: str, model=None, tables: Sequence[str] = PROJECT_TABLES,
+                           run_id: str | None = None, store: str | None = None) -> DataFrame:
+    """:func:`data_quality_run` for each of ``tables``, with one baseline store for all of them.
+
+    Without ``store`` the run keeps its own, which starts with the saves that the data set came with. A rerun with
+    the same ``run_id`` after a stop goes on with the tables that are left, and saves no baseline twice.
+    """
+    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    store = store or data_set_dir(spark, data_dir, "quality_runs", "stores", run_id)
+    runs = [data_quality_run(spark, data_dir, model, run_id, table=table, store=store) for table in dict.fromkeys(tables)]
+    return reduce(DataFrame.unionByName, runs)
+
+
 # Plain-SQL statements of some of the checks above, over views named after the tables.
 PROFILE_NULLS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count, "

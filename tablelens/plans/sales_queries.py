@@ -23,6 +23,10 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SALES)
 
 
+def customer_accounts(spark, data_dir):
+    return sales.customer_accounts(sales.current_sales(_sales(spark, data_dir)))
+
+
 def total_revenue(spark, data_dir):
     return sales.total_revenue(_sales(spark, data_dir))
 

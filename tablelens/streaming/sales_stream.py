@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelens.functions.numeric import round_half_up, safe_rate
+from tablelens.functions.numeric import money_sum, round_half_up, safe_rate
 from tablelens.operators.profiling import quoted
 from tablelens.sources.tables import data_set_dir, is_folder, read_table, table_path
 
@@ -106,5 +106,5 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, table: str = "sales
                .select("v.*"))
     return (current.groupBy("order_date")
             .agg(F.count(F.lit(1)).alias("sales"),
-                 round_half_up(F.sum("revenue"), 2).alias("total_revenue"),
+                 round_half_up(money_sum("revenue"), 2).alias("total_revenue"),
                  F.sum("quantity").alias("total_quantity")))

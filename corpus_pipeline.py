@@ -22,7 +22,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out multi-line passages that an earlier document has; ``n_chars`` follows where there is one."""
+    """Take out passages of over fifty words, in whole lines, that stand earlier; ``n_chars`` follows where there is one."""
     left = line_chunks.drop_repeated_chunks(docs)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 

@@ -1,9 +1,10 @@
-"""Removal of multi-line passages that occur in several places of a corpus.
+"""Removal of long passages of whole lines that occur in several places of a corpus.
 
-Documents are cut into chunks of whole lines. A hash that rolls over the hashes
-of the last two lines decides where a chunk ends, so the cuts depend on the text
-around them alone and fall alike wherever a passage is copied to, whatever
-stands before it. Everything runs as DataFrame operations.
+Every ``WORDS`` consecutive words of a text stand in a run of lines. A repeated
+passage with as many words is made of such runs, and each of them repeats too.
+So the runs are matched by hash, neighbouring matches with the same origin are
+joined, and what is joined is compared with its origin before it goes.
+Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -11,72 +12,81 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: One line in so many ends a chunk, on average.
-LINES_PER_CUT = 3
+#: A passage is removed if it has at least so many words, which is over fifty.
+WORDS = 51
+WORD = r"[^\x20\x09-\x0D]+"
+#: Lines of a text are numbered below this, so that a document and a line fit in one number.
+LINES = 1 << 32
 
 
-def _cuts(lines: Column) -> Column:
-    """The places after which a chunk ends, counted in lines; the last is the end of the text."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    rolled = F.zip_with(hashes, F.slice(F.concat(F.array(F.lit(0).cast("long")), hashes), 1, F.size(hashes)), lambda own, last: F.xxhash64(own, last))
-    last = F.size(lines)
-    marked = F.transform(rolled, lambda value, at: F.when((F.pmod(value, F.lit(LINES_PER_CUT)) == 0) | (at == last - 1), at + 1))
-    return F.filter(marked, lambda at: at.isNotNull())
+def _part(lines: Column, start: Column, end: Column) -> Column:
+    return F.array_join(F.slice(lines, start + 1, end - start), "\n")
 
 
-def line_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` (line from 0), ``n_lines`` and ``chunk`` for every chunk of two or more lines with a word."""
-    ends = docs.select("doc_id", F.split("text", "\n", -1).alias("lines")).select("doc_id", "lines", _cuts(F.col("lines")).alias("ends"))
-    starts = F.concat(F.array(F.lit(0)), F.col("ends"))
-    spans = F.filter(
-        F.zip_with("ends", F.slice(starts, 1, F.size("ends")), lambda end, start: F.struct(start.alias("start"), (end - start).alias("n_lines"))),
-        lambda span: span["n_lines"] > 1,
-    )
-    texts = F.transform(spans, lambda span: F.struct(
-        span["start"].alias("start"), span["n_lines"].alias("n_lines"),
-        F.array_join(F.slice("lines", span["start"] + 1, span["n_lines"]), "\n").alias("chunk"),
-    ))
-    return ends.select("doc_id", F.inline(texts)).filter(F.col("chunk").rlike(r"[^\x20\x09-\x0D]"))
+def _place(start: Column) -> Column:
+    """A number that orders lines by document, then by their place in it."""
+    return (F.col("doc_id").cast("decimal(20,0)") * F.lit(LINES).cast("decimal(11,0)") + start).cast("decimal(38,0)")
+
+
+def line_runs(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` (lines from 0, end excluded) and ``hash`` of the lines around every ``WORDS`` words."""
+    lines = docs.select("doc_id", F.split("text", "\n", -1).alias("lines"))
+    owners = F.flatten(F.transform("lines", lambda line, at: F.array_repeat(at.cast("long"), F.regexp_count(line, F.lit(WORD)))))
+    words = lines.select("doc_id", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"), owners.alias("owners"))
+    n = F.greatest(F.size("owners") - (WORDS - 1), F.lit(0))
+    around = F.array_distinct(F.zip_with(F.slice("owners", 1, n), F.slice("owners", WORDS, n), lambda first, last: first * LINES + last))
+    runs = words.select("doc_id", "hashes", around.alias("runs"))
 
+    def run(packed: Column) -> Column:
+        start, end = F.shiftright(packed, 32).cast("int"), (packed % LINES + 1).cast("int")
+        return F.struct(start.alias("start"), end.alias("end"), F.xxhash64(F.slice("hashes", start + 1, end - start)).alias("hash"))
 
-def _place(doc_id: str | Column, start: str | Column) -> Column:
-    """A number that orders chunks by document, then by line."""
-    return (F.col(doc_id).cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(11,0)") + F.col(start)).cast("decimal(38,0)")
+    return runs.select("doc_id", F.inline(F.transform("runs", run)))
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``n_lines`` and ``chunk`` of every chunk whose text also stands in an earlier place.
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """``owner`` and ``repeats``: for each document, its passages that seem to stand in an earlier place, and the text there.
 
-    Chunks are grouped by their whole text. Their places are then looked up by its hash, so that texts move
-    only once; whoever removes a chunk compares the text of that place with ``chunk``.
+    ``repeats`` has ``start``, ``end`` and ``passage``, in order. A place that overlaps the first one is no repeat of it.
+    Runs are matched by hash alone; whoever removes a passage compares its text with ``passage``.
     """
-    chunks = line_chunks(docs)
-    first = (
-        chunks.groupBy("chunk").agg(F.count("*").alias("copies"), F.min(_place("doc_id", "start")).alias("first"))
-        .filter("copies > 1").select(F.xxhash64("chunk").alias("hash"), "chunk", "first")
-    )
-    places = chunks.select("doc_id", "start", "n_lines", F.xxhash64("chunk").alias("hash"))
-    return (
-        places.join(first, "hash").filter(_place("doc_id", "start") > F.col("first"))
-        .select("doc_id", "start", "n_lines", "chunk")
+    runs = line_runs(docs)
+    first = runs.groupBy("hash").agg(F.count("*").alias("places"), F.min(_place(F.col("start"))).alias("first")).filter("places > 1")
+    again = runs.join(first.select("hash", "first"), "hash").filter(_place(F.col("start")) >= F.col("first") + F.when(
+        F.col("first") >= _place(F.lit(0)), F.col("end") - F.col("start")
+    ).otherwise(0))
+    matches = again.groupBy("doc_id").agg(
+        F.array_sort(F.collect_set(F.struct("start", "end", (F.col("first") - F.col("start")).cast("decimal(38,0)").alias("shift")))).alias("matches")
     )
+    # Starts and ends both rise along the matches, so joined ones begin and end where the next is apart.
+    apart = lambda a, b: (a["shift"] != b["shift"]) | (b["start"] > a["end"])
+    at = lambda i: F.get("matches", i)
+    begins = F.filter("matches", lambda match, i: (i == 0) | apart(at(i - 1), match))
+    ends = F.filter("matches", lambda match, i: (i == F.size("matches") - 1) | apart(match, at(i + 1)))
+    joined = F.zip_with(begins, ends, lambda begin, end: F.struct(begin["start"].alias("start"), end["end"].alias("end"), begin["shift"].alias("shift")))
+    joined = matches.select(F.col("doc_id").alias("owner"), F.inline(joined))
+    first = (F.col("shift") + F.col("start")).cast("decimal(38,0)")
+    joined = joined.select("owner", "start", "end", first.alias("first"), F.pmod(first, F.lit(LINES).cast("decimal(38,0)")).cast("int").alias("line"))
+    joined = joined.select("owner", "start", "end", "line", F.expr(f"(first - line) div {LINES}").alias("origin"))
+    passage = _part(F.split("text", "\n", -1), F.col("line"), F.col("line") + F.col("end") - F.col("start"))
+    return docs.select("doc_id", "text").join(joined, F.col("doc_id") == F.col("origin")).select(
+        "owner", F.struct("start", "end", passage.alias("passage")).alias("repeat")
+    ).groupBy("owner").agg(F.array_sort(F.collect_set("repeat")).alias("repeats"))
 
 
 def drop_repeated_chunks(docs: DataFrame, removed: str | None = None) -> DataFrame:
-    """``docs`` without the chunks of lines that an earlier place of the corpus already has.
+    """``docs`` without the passages of over fifty words, in whole lines, that an earlier place of the corpus already has.
 
     The first place, by ``doc_id`` and then by line, keeps its text. All rows and columns stay; a text of
     which everything is repeated becomes empty, and a null stays null. Rows that share a ``doc_id`` and a
     text count as one document. ``removed`` names a new column for the number of lines taken out.
     """
-    repeats = repeated_chunks(docs).groupBy(F.col("doc_id").alias("owner")).agg(
-        F.array_sort(F.collect_set(F.struct("start", "n_lines", "chunk"))).alias("repeats")
-    )
+    repeats = repeated_passages(docs)
     lines = F.split(docs["text"], "\n", -1)
-    same = F.filter("repeats", lambda r: F.array_join(F.slice(lines, r["start"] + 1, r["n_lines"]), "\n") == r["chunk"])
-    begin = F.concat(F.array(F.lit(0)), F.transform(same, lambda r: r["start"] + r["n_lines"]))
+    same = F.filter("repeats", lambda r: _part(lines, r["start"], r["end"]) == r["passage"])
+    begin = F.concat(F.array(F.lit(0)), F.transform(same, lambda r: r["end"]))
     end = F.concat(F.transform(same, lambda r: r["start"]), F.array(F.size(lines)))
-    left = F.flatten(F.zip_with(begin, end, lambda b, e: F.slice(lines, b + 1, e - b)))
+    left = F.flatten(F.zip_with(begin, end, lambda b, e: F.slice(lines, b + 1, F.greatest(e - b, F.lit(0)))))
     text = F.when(F.col("repeats").isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
     taken = F.when(F.col("repeats").isNull(), 0).otherwise(F.size(lines) - F.size(left)).cast("long")
     columns = [text.alias("text") if name == "text" else docs[f"`{name}`"] for name in docs.columns]

@@ -82,7 +82,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the multi-line passages that stand earlier in the corpus."""
+    """Every document without the passages of over fifty words, in whole lines, that stand earlier in the corpus."""
     docs = read_table(spark, data_dir, "documents")
     return line_chunks.drop_repeated_chunks(docs, "n_removed_lines").select("doc_id", "n_removed_lines", "text")
 

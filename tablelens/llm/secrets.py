@@ -126,7 +126,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     apart = F.filter("tokens", lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
     scored = F.transform(apart, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.floor(10 * evidence(t["string"])).alias("tenths")))
     scored = saved(found.select("doc_id", "known", scored.alias("tokens")))
-    counts = scored.select(F.explode("tokens.tenths").alias("tenths")).groupBy(F.least("tenths", F.lit(MOST_EVIDENCE)).alias("tenths")).count().collect()
+    # Tokens that aren't random have no evidence, which least() would skip; they count as tested alone.
+    tenths = F.when(F.col("tenths").isNotNull(), F.least("tenths", F.lit(MOST_EVIDENCE)))
+    counts = scored.select(F.explode("tokens.tenths").alias("tenths")).groupBy(tenths.alias("tenths")).count().collect()
     limit = least_evidence({row.tenths: row["count"] for row in counts if row.tenths is not None}, sum(row["count"] for row in counts))
 
     def as_span(s: Column, kind: Column) -> Column:

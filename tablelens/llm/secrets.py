@@ -63,7 +63,8 @@ def evidence(token: Column) -> Column:
     """How far a token speaks against ordinary text, as a natural logarithm; null if it isn't random in its encoding."""
     text = F.translate(token, "-_=", "+/")
     alphabet = F.coalesce(*[F.when(_count(text, letters) == F.length(text), F.lit(letters)) for letters in ENCODINGS])
-    n, k = F.length(text).cast("double"), F.length(alphabet).cast("double")
+    # Without its padding a token can be too short for any test.
+    n, k = F.when(F.length(text) > 1, F.length(text).cast("double")), F.length(alphabet).cast("double")
 
     uses = F.transform(F.split(alphabet, ""), lambda letter: F.when(letter == "", 0).otherwise(n - F.length(F.replace(text, letter, F.lit("")))))
     squares = F.aggregate(uses, F.lit(0.0), lambda total, use: total + use * use)
@@ -74,13 +75,14 @@ def evidence(token: Column) -> Column:
     high = _count(halves, "1").cast("double")
     mixed = 2 * high * (n - high)
     changes = (2 * n - F.length(F.replace(halves, F.lit("01"), F.lit(""))) - F.length(F.replace(halves, F.lit("10"), F.lit("")))) / 2
-    runs = (changes - mixed / n) / F.sqrt(mixed * (mixed - n) / (n * n * (n - 1)))
+    runs = F.try_divide(changes - mixed / n, F.sqrt(mixed * (mixed - n) / (n * n * (n - 1))))
 
     mean = F.aggregate(codes, F.lit(0.0), lambda total, code: total + code) / n
     spread = F.aggregate(codes, F.lit(0.0), lambda total, code: total + (code - mean) * (code - mean))
     nexts = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: (a - mean) * (b - mean))
-    correlation = (F.aggregate(nexts, F.lit(0.0), lambda total, product: total + product) / spread + 1 / n) * F.sqrt(n)
+    correlation = (F.try_divide(F.aggregate(nexts, F.lit(0.0), lambda total, product: total + product), spread) + 1 / n) * F.sqrt(n)
 
+    # A token in one half of its alphabet, or of one character, has no value in a test and isn't random.
     random = (uniformity < DEVIATIONS) & (F.abs(runs) < DEVIATIONS) & (F.abs(correlation) < DEVIATIONS)
     unlikely = -n * F.log(k)
     for characters, share in ORDINARY:

@@ -30,6 +30,8 @@ DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKL
 ENCODINGS = (DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER, UPPER + LOWER + DIGITS + "+/")
 #: Chance of a character in long tokens of ordinary text, such as names, paths and compound words, by its kind.
 ORDINARY = ((LOWER, 0.86), (UPPER, 0.06), (DIGITS, 0.05), ("+/", 0.03))
+#: Share of long tokens that are words in capitals, and in them the chance of a character by its kind.
+CAPITALS, IN_CAPITALS = 0.01, ((UPPER, 0.97), ("+/", 0.03))
 #: Standard deviations within which each test must lie.
 DEVIATIONS = 3.3
 #: Share of the reported tokens that may be ordinary text.
@@ -87,7 +89,11 @@ def evidence(token: Column) -> Column:
     unlikely = -n * F.log(k)
     for characters, share in ORDINARY:
         unlikely = unlikely - _count(text, characters) * math.log(share / len(characters))
-    return F.when(random, unlikely)
+    capitals = -n * F.log(k) - math.log(CAPITALS)
+    for characters, share in IN_CAPITALS:
+        capitals = capitals - _count(text, characters) * math.log(share / len(characters))
+    in_capitals = _count(text, "".join(characters for characters, _ in IN_CAPITALS)) == n
+    return F.when(random, F.when(in_capitals, F.least(unlikely, capitals)).otherwise(unlikely))
 
 
 def least_evidence(counts: dict[int, int], tokens: int) -> float:
@@ -122,8 +128,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         return lambda m: F.struct(m["start"].alias("start"), F.lit(order).alias("order"), m["end"].alias("end"), F.lit(kind).alias("kind"))
 
     spans = [F.transform(matches(text, pattern, passes), labelled(order, kind)) for order, (kind, pattern, passes) in enumerate(forms)]
-    mixed = lambda match: match.rlike("[0-9]") & match.rlike("[A-Za-z]")
-    found = saved(docs.select("doc_id", F.array_sort(F.concat(*spans)).alias("known"), matches(text, TOKEN, mixed).alias("tokens")))
+    found = saved(docs.select("doc_id", F.array_sort(F.concat(*spans)).alias("known"), matches(text, TOKEN, lambda match: F.lit(True)).alias("tokens")))
 
     apart = F.filter("tokens", lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
     scored = F.transform(apart, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.floor(10 * evidence(t["string"])).alias("tenths")))

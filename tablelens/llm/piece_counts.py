@@ -26,7 +26,8 @@ class PieceCounter:
     """Counts the pieces into which greedy longest match cuts a word.
 
     ``first`` are the pieces that may open a word, ``further`` those that may
-    follow. A word that cannot be cut to its end counts as one unknown token.
+    follow, or open a word that none of ``first`` fits. A word that cannot be cut to
+    its end counts as one unknown token.
     """
 
     def __init__(self, first: Iterable[bytes], further: Iterable[bytes]):
@@ -43,6 +44,7 @@ class PieceCounter:
                     node = self.children[node][byte]
                 whole[node] = True
         self.link: list[int | None] = [None] * len(self.children)
+        self.link[0] = 1  # a word that no opening piece fits begins with a further one
         self.popped = [0] * len(self.children)
         waiting = deque([0, 1])
         while waiting:

@@ -1,22 +1,24 @@
 """The main text of web pages.
 
 Where a page marks its article, the markup says what belongs to it. The other
-pages are compared with the pages next to them by URL on the same host: lines
-that both have, in the same order, come from the site's template and go.
+pages are compared with the pages next to them by URL on the same host: lines that
+several of them have, in the same order, come from the site's template and go.
 """
 
 from __future__ import annotations
 
 import html as references
 import re
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.llm.batches import map_column
+from tablelens.llm.batches import map_column, slices
 from tablelens.llm.url_blocks import host_of, path_of
 
 MARKUP = re.compile(
@@ -39,6 +41,9 @@ ASIDE_NAMES = frozenset(
     " social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Pages of other content on each side that a page is compared with, and how many of them must have a line of the template.
+NEAR, SEVERAL = 2, 2
+
 
 def page_lines(page: str | None) -> tuple[list[str], bool]:
     """The blocks of text of a page outside its menus, adverts and the like, and whether they are a marked article.
@@ -118,39 +123,55 @@ def common_lines(own: Sequence[str], other: Sequence[str]) -> list[int]:
     return common_lines(own[:half], other[:cut]) + [half + i for i in common_lines(own[half:], other[cut:])]
 
 
-def _without_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts (page_id, url, text) without the lines that the page before or after has, for pages in order of URL."""
-    before = page = None
-
-    def text(after: dict | None) -> pa.RecordBatch:
-        near = [other["lines"] for other in (before, after) if other is not None and other["host"] == page["host"]]
-        shared = {i for lines in near for i in common_lines(page["lines"], lines)}
-        left = "\n".join(line for i, line in enumerate(page["lines"]) if i not in shared)
-        return pa.RecordBatch.from_arrays([pa.array([page["page_id"]], pa.int64()), pa.array([page["url"]], pa.string()), pa.array([left], pa.string())], names=["page_id", "url", "text"])
-
-    for batch in batches:
-        for i in range(batch.num_rows):
-            after = batch.slice(i, 1).to_pylist()[0]
-            if page is not None:
-                yield text(after)
-            before, page = page, after
-    if page is not None:
-        yield text(None)
+def _runs_of_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The host, the lines and the ids and URLs of pages that follow each other with the same lines."""
+    run = None
+    for batch in slices(batches):
+        for page in batch.to_pylist():
+            lines = page_lines(page["html"])[0]
+            if run is None or run["host"] != page["host"] or run["lines"] != lines:
+                if run is not None:
+                    yield run
+                run = {"host": page["host"], "lines": lines, "pages": []}
+            run["pages"].append((page["page_id"], page["url"]))
+    if run is not None:
+        yield run
+
+
+def template_lines(lines: Sequence[str], others: Iterable[Sequence[str]]) -> set[int]:
+    """Which lines several different pages of ``others`` have in the same order."""
+    found: Counter[int] = Counter()
+    for other in {tuple(other) for other in others} - {tuple(lines)}:
+        if both := set(lines).intersection(other):
+            own = [i for i, line in enumerate(lines) if line in both]
+            found.update(own[i] for i in common_lines([lines[i] for i in own], [line for line in other if line in both]))
+    return {i for i, pages in found.items() if pages >= SEVERAL}
+
+
+def _without_template(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts (page_id, url, text) without the lines of the site's template, for pages in order of URL."""
+    near: deque[dict | None] = deque([None] * (2 * NEAR + 1), 2 * NEAR + 1)
+    for run in chain(_runs_of_copies(batches), [None] * NEAR):
+        near.append(run)
+        if (page := near[NEAR]) is not None:
+            others = [other["lines"] for other in near if other is not None and other["host"] == page["host"]] if page["host"] else []
+            shared = template_lines(page["lines"], others)
+            left = "\n".join(line for i, line in enumerate(page["lines"]) if i not in shared)
+            ids, urls = zip(*page["pages"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array([left] * len(ids), pa.string())], names=["page_id", "url", "text"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` (lines joined by a line feed) of every page.
 
-    Pages with a marked article need no other page. The rest are ordered by host, path and id and each is compared with
-    its neighbours on the same host; one at the edge of a partition has one neighbour. A page without text, and a
-    null, gives an empty text. Repeated rows each give a row, and so does a page without a URL.
+    Pages with a marked article need no other page. The rest are ordered by host, path and id, and each is compared with the nearest pages of other content on the same
+    host; one at the edge of a partition has them on one side. Copies of a page don't count, so they keep their text.
+    A page without text, and a null, gives an empty text. Repeated rows each give a row, and so does a page without a URL.
     """
+    order = ["host", "path", "page_id"]
     marks = F.coalesce(F.col("html").rlike(r"(?i)<(article|main)\b"), F.lit(True))
     article = lambda values: (["\n".join(page_lines(value)[0]) for value in values],)
     marked = map_column(pages.filter(marks), "html", lambda: article, "text string", ["page_id", "url"])
-    split = lambda values: ([page_lines(value)[0] for value in values],)
-    others = map_column(pages.filter(~marks), "html", lambda: split, "lines array<string>", ["page_id", "url"])
-    others = others.select(F.col("page_id").cast("long"), "url", "lines", host_of("url").alias("host"), path_of("url").alias("path"))
-    order = ["host", "path", "page_id"]
-    left = others.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_without_shared, "page_id long, url string, text string")
+    rows = pages.filter(~marks).select(F.col("page_id").cast("long"), "url", "html", host_of("url").alias("host"), path_of("url").alias("path"))
+    left = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_without_template, "page_id long, url string, text string")
     return marked.unionByName(left)

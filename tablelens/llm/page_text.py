@@ -1,7 +1,7 @@
 """The main text of web pages.
 
-Where a page marks its article, the markup says what belongs to it. The other
-pages are compared with the pages next to them by URL on the same host: lines that
+Where a page marks its article, the markup says what may belong to it. Every page
+is then compared with the pages next to it by URL on the same host: lines that
 several of them have, in the same order, come from the site's template and go.
 """
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.llm.batches import map_column, slices
+from tablelens.llm.batches import slices
 from tablelens.llm.url_blocks import host_of, path_of
 
 MARKUP = re.compile(
@@ -164,14 +164,10 @@ def _without_template(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` (lines joined by a line feed) of every page.
 
-    Pages with a marked article need no other page. The rest are ordered by host, path and id, and each is compared with the nearest pages of other content on the same
+    Pages are ordered by host, path and id, and each is compared with the nearest pages of other content on the same
     host; one at the edge of a partition has them on one side. Copies of a page don't count, so they keep their text.
     A page without text, and a null, gives an empty text. Repeated rows each give a row, and so does a page without a URL.
     """
     order = ["host", "path", "page_id"]
-    marks = F.coalesce(F.col("html").rlike(r"(?i)<(article|main)\b"), F.lit(True))
-    article = lambda values: (["\n".join(page_lines(value)[0]) for value in values],)
-    marked = map_column(pages.filter(marks), "html", lambda: article, "text string", ["page_id", "url"])
-    rows = pages.filter(~marks).select(F.col("page_id").cast("long"), "url", "html", host_of("url").alias("host"), path_of("url").alias("path"))
-    left = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_without_template, "page_id long, url string, text string")
-    return marked.unionByName(left)
+    rows = pages.select(F.col("page_id").cast("long"), "url", "html", host_of("url").alias("host"), path_of("url").alias("path"))
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_without_template, "page_id long, url string, text string")

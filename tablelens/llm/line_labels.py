@@ -22,7 +22,7 @@ WHITE_SPACE = " \t\n\r\v\f"
 SYMBOLS = "#*$%&|<>"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 FEATURES = (
-    "constant", "few words", "log words", "symbols per word", "capitals share", "distinct words share",
+    "constant", "few words", "log words", "symbols per word", "capitals share", "distinct words for the length",
     "one-letter-case changes", "mean word length", "repeats an earlier line", "first line", "last line", "ends a sentence",
 )
 BOILERPLATE, CONTENT = 0, 1
@@ -44,7 +44,7 @@ def line_features(text: str) -> list[tuple[int, list[float]]]:
         distinct = len(set(words))
         steps = sum(map(str.__eq__, words, words[1:]))
         out.append((n, [
-            1.0, float(n < 4), np.log1p(n) / 5, min(symbols / n, 4.0), capitals / n, distinct / n if n < 100 else min(1.0, distinct / n + 0.3),
+            1.0, float(n < 4), np.log1p(n) / 5, min(symbols / n, 4.0), capitals / n, distinct / n**0.9,
             steps / n, min(letters / n / 10, 3.0), float(line in seen), float(at == 0), float(at == len(lines) - 1),
             float(line.rstrip()[-1:] in ".!?…"),
         ]))

@@ -8,14 +8,16 @@ files are looked for in the folder that the environment names in TOKENIZER_DIR.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm import (
-    benchmark_overlap, bpe_codec, line_chunks, line_labels, page_text, piece_counts, repeated_bytes, secrets, simhash, url_blocks,
+    benchmark_overlap, bpe_codec, exact_copies, filter_audit, line_chunks, line_labels, page_text, piece_counts, repeated_bytes, secrets, simhash,
+    token_alignment, url_blocks,
 )
-from tablelens.sources.tables import read_table
+from tablelens.sources.tables import job_dir, new_run_token, read_table, write_and_reload
 
 
 def rank_file() -> str:
@@ -108,3 +110,30 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe_codec.decode(encoded, rank_file()).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how its tokens in a byte-level and a SentencePiece vocabulary match, and how usual the matches are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align(
+        read_table(spark, data_dir, "documents"), partial(token_alignment.ByteLevelTokens, os.path.join(folder, "byte_bpe_50k.json")),
+        partial(token_alignment.PieceTokens, os.path.join(folder, "piece_bpe_32k.model")))
+    hashed = aligned.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+    hashed = write_and_reload(hashed, job_dir(spark, "token_links", new_run_token()))
+    return token_alignment.count_links(hashed, ["n_a", "n_b", "n_groups", "n_links", "groups_sha256"]).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of those with its text, and how many these are."""
+    docs = read_table(spark, data_dir, "documents")
+    found = exact_copies.find_copies(docs, exact_copies.build_index(exact_copies.digests(docs)))
+    return found.select(
+        "doc_id", "keep_id", F.col("copies").alias("group_size"), (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source and order of the five filters, what every step keeps and removes."""
+    return filter_audit.audit(filter_audit.failure_cells(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))

@@ -9,11 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelens.llm.storage import saved
+
 SPACE = r"[\x20\x09-\x0D]+"
 
+#: The bit of the fifth filter, which fails copies of earlier texts.
+COPY = 16
+
 #: Each level extends the orders by a filter that they lack, and says what it does to each cell. ``applied`` has the
 #: bits of the filters so far, ``failed`` those that the documents of a cell fail.
 ORDERS_SQL = """
@@ -57,13 +62,15 @@ def failure_cells(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marks = labels.groupBy("doc_id").agg(*[F.max(F.col(name) == 1).cast("int").alias(mark) for name, mark in (("quality", "good"), ("toxic", "toxic"))])
     judged = judge(docs).join(marks, "doc_id", "left").fillna(0, ["good", "toxic"])
     rows = judged.groupBy("doc_id", "source", "digest", "failed", "good", "toxic").agg(F.count(F.lit(1)).alias("n"))
-    sums = [F.sum("n").alias("documents"), F.sum(F.col("n") * F.col("good")).alias("good"), F.sum(F.col("n") * F.col("toxic")).alias("toxic")]
-    cells = rows.groupBy(F.col("source").alias("part"), "failed").agg(*sums)
+    counts = lambda failed, sign: F.struct(
+        failed.alias("failed"), (sign * F.col("n")).alias("documents"), (sign * F.col("n") * F.col("good")).alias("good"),
+        (sign * F.col("n") * F.col("toxic")).alias("toxic"))
+    copy = F.col("failed").bitwiseOR(COPY)
     firsts = rows.groupBy("digest").agg(F.min_by(F.struct("source", "failed", "good", "toxic", "n"), "doc_id").alias("first")).select("first.*")
-    firsts = firsts.groupBy(F.col("source").alias("part"), "failed").agg(*sums)
-    names = ["documents", "good", "toxic"]
-    copies = cells.unionByName(firsts.select("part", "failed", *[(-F.col(name)).alias(name) for name in names])).withColumn("failed", F.col("failed").bitwiseOR(16))
-    return firsts.unionByName(copies).groupBy("part", "failed").agg(*[F.sum(name).alias(name) for name in names]).filter("documents > 0")
+    moved = firsts.select("source", F.inline(F.array(counts(F.col("failed"), 1), counts(copy, -1))))
+    both = rows.select("source", counts(copy, 1).alias("cell")).select("source", "cell.*").unionByName(moved)
+    cells = both.groupBy(F.col("source").alias("part"), "failed").agg(*[F.sum(name).alias(name) for name in ("documents", "good", "toxic")])
+    return cells.filter("documents > 0")
 
 
 def audit(cells: DataFrame, letters: str = "ABCDE") -> DataFrame:
@@ -73,20 +80,18 @@ def audit(cells: DataFrame, letters: str = "ABCDE") -> DataFrame:
     ``unique_fails`` fail no other filter. ``good_lost`` and ``toxic_lost`` are those of the removed with such a label.
     ``shapley`` adds up what the step's filter removes over all orders. Without cells there are no rows.
     """
-    spark = cells.sparkSession
-    filters = spark.createDataFrame([(letter, 1 << bit) for bit, letter in enumerate(letters)], "letter string, bit int")
-    masks = spark.range(1 << len(letters)).select(F.col("id").cast("int").alias("failed"))
-    steps = spark.sql(ORDERS_SQL, masks=masks, filters=filters)
+    spark, n = cells.sparkSession, len(letters)
+    numbers = lambda end: spark.range(0, end, 1, 1).select(F.col("id").cast("int").alias("id"))
+    filters = numbers(n).select(F.substring(F.lit(letters), F.col("id") + 1, F.lit(1)).alias("letter"), F.expr("1 << id").alias("bit"))
+    # As many rows as there are orders and sets of filters, whatever the corpus.
+    steps = saved(spark.sql(ORDERS_SQL, masks=numbers(1 << n).withColumnRenamed("id", "failed"), filters=filters))
     total = lambda when, count="documents": F.sum(F.when(when, F.col(count)).otherwise(0)).cast("long")
-    only = F.col("redundant") | F.col("removed")
-    alone = only & (F.bit_count("failed") == 1)
-    prefixes = steps.join(cells, "failed").groupBy("part", F.col("filter_order").alias("prefix"), "step", "letter").agg(
+    alone = (F.col("redundant") | F.col("removed")) & (F.bit_count("failed") == 1)
+    prefixes = cells.repartition("part").join(F.broadcast(steps), "failed").groupBy("part", F.col("filter_order").alias("prefix"), "step", "letter").agg(
         total(F.col("kept")).alias("kept"), total(F.col("removed")).alias("removed"), total(F.col("redundant")).alias("redundant"),
         total(alone).alias("unique_fails"), total(F.col("removed"), "good").alias("good_lost"), total(F.col("removed"), "toxic").alias("toxic_lost"))
-    orders = steps.filter(F.col("step") == len(letters)).select("filter_order").distinct()
-    ends = orders.select("filter_order", F.explode(F.sequence(F.lit(1), F.lit(len(letters)))).alias("length"))
-    ends = ends.select("filter_order", F.expr("left(filter_order, length)").alias("prefix"))
-    rows = prefixes.join(ends, "prefix")
-    shapley = rows.groupBy("part", "letter").agg(F.sum("removed").alias("shapley"))
-    return rows.join(shapley, ["part", "letter"]).select(
-        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+    orders = steps.filter((F.col("step") == n) & (F.col("failed") == 0)).select("filter_order", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("length"))
+    rows = prefixes.join(F.broadcast(orders.select("filter_order", F.expr("left(filter_order, length)").alias("prefix"))), "prefix")
+    return rows.select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost",
+        F.sum("removed").over(Window.partitionBy("part", "letter")).alias("shapley"))

@@ -8,7 +8,6 @@ files are looked for in the folder that the environment names in TOKENIZER_DIR.
 from __future__ import annotations
 
 import os
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,8 +115,7 @@ def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how its tokens in a byte-level and a SentencePiece vocabulary match, and how usual the matches are."""
     folder = os.environ["TOKENIZER_DIR"]
     aligned = token_alignment.align(
-        read_table(spark, data_dir, "documents"), partial(token_alignment.ByteLevelTokens, os.path.join(folder, "byte_bpe_50k.json")),
-        partial(token_alignment.PieceTokens, os.path.join(folder, "piece_bpe_32k.model")))
+        read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
     hashed = aligned.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
     hashed = write_and_reload(hashed, job_dir(spark, "token_links", new_run_token()))
     return token_alignment.count_links(hashed, ["n_a", "n_b", "n_groups", "n_links", "groups_sha256"]).select(

@@ -13,54 +13,63 @@ and adds up the answers for its documents.
 
 from __future__ import annotations
 
+import json
 import re
-import struct
-from collections.abc import Callable, Iterator, Sequence
+from array import array
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import accumulate, count, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from sentencepiece import SentencePieceProcessor
 
 from tablelens.llm.batches import ROWS_AT_ONCE, slices
 from tablelens.llm.bpe_codec import byte_characters
 
-#: Where a text may be cut: before a space that follows a visible character.
-CUT = re.compile(r"(?<=\S)(?= )")
+#: A space where a text may be cut: one that follows a visible character. The space belongs to the word after it.
+CUT = re.compile(r" (?<=\S )")
 #: A block is full once it has so many words, repeats included.
-BLOCK_WORDS = 500_000
-#: Distinct words that one Python worker remembers, and the longest such word.
+BLOCK_WORDS = 1_000_000
+#: Distinct words that one Python worker remembers from block to block.
 REMEMBERED = 250_000
-REMEMBERED_CHARS = 64
 
 
 class ByteLevelTokens:
-    """A byte-level BPE tokenizer from the JSON file of the tokenizers library. Its special tokens are plain text here."""
+    """A byte-level BPE tokenizer from the JSON file of the tokenizers library. Its special tokens are plain text here.
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    The ids must follow the order of the merges, so that they serve as ranks for the faster tiktoken.
+    """
+
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merged = ["".join(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
+        names = sorted(model["vocab"], key=model["vocab"].get)[: 256 + len(merged)]
+        if names[256:] != merged:
+            raise ValueError(f"{path}: ids do not follow the order of the merges")
         to_byte = {character: byte for byte, character in enumerate(byte_characters())}
-        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        self.data = [bytes(to_byte[c] for c in name) if all(c in to_byte for c in name) else name.encode() for name in names]
+        self.data = [bytes(map(to_byte.__getitem__, name)) for name in names]
+        ranks = {data: rank for rank, data in enumerate(self.data)}
+        self.tokenizer = tiktoken.Encoding("byte-level", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        return [self.tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+        return [self.tokenizer.encode_ordinary(" " + word) for word in words]
 
 
 class PieceTokens:
     """A SentencePiece tokenizer that puts a space before each text itself and falls back to bytes."""
 
     def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
-
         self.tokenizer = SentencePieceProcessor(model_file=path)
         ids = range(self.tokenizer.get_piece_size())
         names = [self.tokenizer.id_to_piece(i) for i in ids]
@@ -71,7 +80,7 @@ class PieceTokens:
     def encode(self, words: list[str]) -> list[list[int]]:
         # An empty text would not get its space.
         space = [self.tokenizer.piece_to_id("▁")]
-        return [ids or space for ids in self.tokenizer.encode([word[1:] for word in words], num_threads=1)]
+        return [ids or space for ids in self.tokenizer.encode(words, num_threads=1)]
 
 
 def links(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
@@ -98,8 +107,11 @@ Word = tuple[int, int, int, str, bytes]
 
 def align_word(a: list[int], b: list[int], lengths_a: list[int], lengths_b: list[int]) -> Word:
     """Two token sequences of the same bytes, cut into groups at the offsets where tokens of both end."""
-    ends_a = dict(zip(accumulate(map(lengths_a.__getitem__, a)), count(1)))
-    ends_b = dict(zip(accumulate(map(lengths_b.__getitem__, b)), count(1)))
+    sizes_a, sizes_b = [lengths_a[i] for i in a], [lengths_b[i] for i in b]
+    if sizes_a == sizes_b:  # every token is a group with its counterpart
+        both = list(zip(a, b))
+        return len(a), len(a), len(a), ";".join([f"{i}|{j}" for i, j in both]), array("q", [i << 32 | j for i, j in both]).tobytes()
+    ends_a, ends_b = dict(zip(accumulate(sizes_a), count(1))), dict(zip(accumulate(sizes_b), count(1)))
     groups, pairs, at_a, at_b = [], [], 0, 0
     for end in sorted(ends_a.keys() & ends_b.keys()):
         to_a, to_b = ends_a[end], ends_b[end]
@@ -109,36 +121,51 @@ def align_word(a: list[int], b: list[int], lengths_a: list[int], lengths_b: list
         else:
             ids_a, ids_b = a[at_a:to_a], b[at_b:to_b]
             groups.append(",".join(map(str, ids_a)) + "|" + ",".join(map(str, ids_b)))
-            pairs += [ids_a[i] << 32 | ids_b[j] for i, j in links([lengths_a[i] for i in ids_a], [lengths_b[i] for i in ids_b])]
+            pairs += [ids_a[i] << 32 | ids_b[j] for i, j in links(sizes_a[at_a:to_a], sizes_b[at_b:to_b])]
         at_a, at_b = to_a, to_b
-    return len(a), len(b), len(groups), ";".join(groups), struct.pack(f"={len(pairs)}q", *pairs)
+    return len(a), len(b), len(groups), ";".join(groups), array("q", pairs).tobytes()
+
+
+#: Stands for a word of which a tokenizer changes the bytes.
+CHANGED: Word = (-1, 0, 0, "", b"")
 
 
 class Aligner:
-    def __init__(self, a, b):
+    """Numbers words and aligns each once."""
+
+    def __init__(self, a: ByteLevelTokens, b: PieceTokens):
         self.a, self.b = a, b
         self.lengths = [list(map(len, side.data)) for side in (a, b)]
-        self.known: dict[str, Word | None] = {}
-
-    def __call__(self, words: set[str]) -> Iterator[tuple[str, Word | None]]:
-        """The alignment of each word, which begins with a space; None where a tokenizer changes its bytes."""
-        new = []
-        for word in words:
-            if word in self.known:
-                yield word, self.known[word]
-            else:
-                new.append(word)
+        self.numbers: dict[str, int] = {}
+        self.words: list[Word] = []
+
+    def number(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The numbers of each text's words, in order."""
+        cut = [CUT.split(text) if text else [] for text in texts]
+        new = list(set().union(*cut) - self.numbers.keys())
         of_a, of_b = self.a.data.__getitem__, self.b.data.__getitem__
         for word, a, b in zip(new, self.a.encode(new), self.b.encode(new), strict=True):
-            same = b"".join(map(of_a, a)) == word.encode() == b"".join(map(of_b, b))
-            aligned = align_word(a, b, *self.lengths) if same else None
-            if len(self.known) < REMEMBERED and len(word) <= REMEMBERED_CHARS:
-                self.known[word] = aligned
-            yield word, aligned
+            same = b"".join(map(of_a, a)) == b" " + word.encode() == b"".join(map(of_b, b))
+            self.numbers[word] = len(self.words)
+            self.words.append(align_word(a, b, *self.lengths) if same else CHANGED)
+        for words in cut:
+            yield np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
+
+    def forget(self) -> None:
+        """Give up the newest words where there are too many; frequent ones tend to come early."""
+        del self.words[REMEMBERED:]
+        while len(self.numbers) > REMEMBERED:
+            self.numbers.popitem()
+
+
+@lru_cache(maxsize=1)
+def worker_aligner(byte_level_path: str, piece_path: str) -> Aligner:
+    """The aligner that a Python worker keeps from task to task."""
+    return Aligner(ByteLevelTokens(byte_level_path), PieceTokens(piece_path))
 
 
 BLOCK = "array<struct<pair: long, docs: int>>"
-COLUMNS = f"n_a long, n_b long, n_groups long, n_links long, groups string, block long, words array<int>, pairs {BLOCK}, word_links array<int>, word_sizes array<int>"
+COLUMNS = f"n_a long, n_b long, n_groups long, n_links long, groups string, block long, words binary, pairs {BLOCK}, word_links binary, word_sizes binary"
 
 
 def _taken(at: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -147,72 +174,58 @@ def _taken(at: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-class Block:
-    """Documents whose words are numbered together."""
-
-    def __init__(self, number: int):
-        self.number, self.size = number, 0
-        self.words: dict[str, int] = {}
-        self.found: list[Word] = []
-        self.docs: list[tuple] = []
-
-    def add(self, doc_ids: list, texts: list[str | None], align: Aligner) -> None:
-        texts = [CUT.split(" " + text) if text else [] for text in texts]
-        for word, aligned in align(set().union(*texts) - self.words.keys()):
-            self.words[word] = -1 if aligned is None else len(self.found)
-            if aligned is not None:
-                self.found.append(aligned)
-        for doc_id, words in zip(doc_ids, texts, strict=True):
-            numbers = np.fromiter(map(self.words.__getitem__, words), np.int32, len(words))
-            if (numbers < 0).any():
-                numbers = numbers[:0]
-            self.docs.append((doc_id, numbers))
-            self.size += len(numbers)
-
-    def columns(self) -> Iterator[tuple]:
-        """A row for each document; the first also has the links of the block's words and the documents with each pair."""
-        counts = np.array([(a, b, groups, len(pairs) // 8) for a, b, groups, _, pairs in self.found], np.int64).reshape(-1, 4)
-        texts, sizes = [word[3] for word in self.found], counts[:, 3]
-        starts = np.cumsum(sizes) - sizes
-        pairs, places = np.unique(np.frombuffer(b"".join([word[4] for word in self.found]), np.int64), return_inverse=True)
-        holders = np.zeros(len(pairs), np.int32)
-        for _, words in self.docs:
-            holders[np.unique(places[_taken(np.unique(words), starts, sizes)])] += 1
-        block = ([{"pair": p, "docs": n} for p, n in zip(pairs.tolist(), holders.tolist())], places.astype(np.int32), sizes.astype(np.int32))
-        for doc_id, words in self.docs:
-            groups = ";".join(map(texts.__getitem__, words.tolist()))
-            yield doc_id, *counts[words].sum(0).tolist(), groups, self.number, words, *block
-            block = (None, None, None)
-
-
-def align(docs: DataFrame, make_a: Callable, make_b: Callable) -> DataFrame:
-    """Every document's tokens in two tokenizers, grouped.
-
-    ``make_a`` and ``make_b`` make the tokenizers in the task, such as ``partial(ByteLevelTokens, path)``. Returns
-    ``doc_id``, the counts ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, and ``groups``, such as ``a1,a2|b1;a3|b2,b3``
-    with the ids of both sides in order. The other columns serve :func:`count_links`. A text that is null or empty, or
-    of which a tokenizer changes a byte, has no tokens. Repeated rows each give a row and count as documents of their
-    own; an empty table gives an empty one. A very long text is held by one task, about thirty times over.
+def block_rows(number: int, doc_ids: list, docs: list[np.ndarray], known: list[Word]) -> Iterator[tuple]:
+    """A row for each document; the first also has the links of the block's words and the documents with each pair."""
+    distinct, flat = np.unique(np.concatenate(docs), return_inverse=True)
+    docs = np.split(flat.astype("<i4"), np.cumsum([len(words) for words in docs])[:-1])
+    found = [known[word] for word in distinct.tolist()]
+    counts = np.array([(a, b, groups, len(pairs) // 8) for a, b, groups, _, pairs in found], np.int64).reshape(-1, 4)
+    docs = [words[:0] if (counts[words, 0] < 0).any() else words for words in docs]
+    texts, sizes = [word[3] for word in found], counts[:, 3]
+    starts = np.cumsum(sizes) - sizes
+    pairs, places = np.unique(np.frombuffer(b"".join([word[4] for word in found]), np.int64), return_inverse=True)
+    holders = np.zeros(len(pairs), np.int32)
+    for words in docs:
+        holders[places[_taken(words, starts, sizes)]] += 1
+    block = ([{"pair": p, "docs": n} for p, n in zip(pairs.tolist(), holders.tolist())], places.astype("<i4").tobytes(), sizes.astype("<i4").tobytes())
+    for doc_id, words in zip(doc_ids, docs, strict=True):
+        yield doc_id, *counts[words].sum(0).tolist(), ";".join(map(texts.__getitem__, words.tolist())), number, words.tobytes(), *block
+        block = (None, None, None)
+
+
+def align(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
+    """Every document's tokens in a :class:`ByteLevelTokens` and a :class:`PieceTokens` vocabulary, grouped.
+
+    Returns ``doc_id``, the counts ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, and ``groups``, such as
+    ``a1,a2|b1;a3|b2,b3`` with the ids of both sides in order. The other columns serve :func:`count_links`. A text that
+    is null or empty, or of which a tokenizer changes a byte, has no tokens. Repeated rows each give a row and count as
+    documents of their own; an empty table gives an empty one. A very long text is held by one task, about thirty times
+    over.
     """
     schema = StructType([docs.schema["doc_id"]] + StructType.fromDDL(COLUMNS).fields)
     arrow = to_arrow_schema(schema)
 
     def run(batches):
-        aligner, first = Aligner(make_a(), make_b()), TaskContext.get().partitionId() << 32
-        numbers = count(first)
+        aligner = worker_aligner(byte_level_path, piece_path)
+        numbers = count(TaskContext.get().partitionId() << 32)
+        ids, found, size = [], [], 0
 
-        def finished(block: Block) -> Iterator[pa.RecordBatch]:
-            rows = block.columns()
+        def block() -> Iterator[pa.RecordBatch]:
+            rows = block_rows(next(numbers), ids, found, aligner.words)
             while some := list(islice(rows, ROWS_AT_ONCE)):
                 yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*some), arrow)], schema=arrow)
 
-        block = Block(next(numbers))
         for batch in slices(batches):
-            block.add(*(column.to_pylist() for column in batch.columns), aligner)
-            if block.size >= BLOCK_WORDS:
-                yield from finished(block)
-                block = Block(next(numbers))
-        yield from finished(block)
+            doc_ids, texts = (column.to_pylist() for column in batch.columns)
+            numbered = list(aligner.number(texts))
+            ids, found, size = ids + doc_ids, found + numbered, size + sum(map(len, numbered))
+            if size >= BLOCK_WORDS:
+                yield from block()
+                aligner.forget()
+                ids, found, size = [], [], 0
+        if ids:
+            yield from block()
+            aligner.forget()
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
@@ -242,9 +255,9 @@ def count_links(aligned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], ends])])
 
     def add_up(docs: pa.Table, pairs: pa.Table) -> pa.Table:
-        numbers = lambda name: docs[name].combine_chunks().flatten().to_numpy()
+        numbers = lambda name: np.frombuffer(b"".join(docs[name].drop_null().to_pylist()), "<i4")
         places, ends = numbers("word_links"), np.cumsum(numbers("word_sizes"))
-        words, doc_ends = numbers("words"), np.cumsum(pc.list_value_length(docs["words"]).to_numpy())
+        words, doc_ends = numbers("words"), np.cumsum(pc.binary_length(docs["words"]).to_numpy()) // 4
         order = np.argsort(pairs["place"].to_numpy())
         added = [sums(sums(pairs[name].cast(pa.int64()).to_numpy()[order][places], ends)[words], doc_ends) for name in ("best", "docs")]
         return pa.Table.from_arrays([*docs.select(kept).columns, *added], schema=arrow)

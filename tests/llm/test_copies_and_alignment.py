@@ -6,10 +6,10 @@ import os
 import random
 import re
 from collections import Counter
-from functools import partial
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tablelens.llm import exact_copies, filter_audit, queries, token_alignment
 
@@ -129,18 +129,19 @@ def test_filters_on_odd_rows(spark):
 @pytest.fixture(scope="module")
 def tokenizers():
     folder = os.environ["TOKENIZER_DIR"]
-    return (partial(token_alignment.ByteLevelTokens, os.path.join(folder, "byte_bpe_50k.json")),
-            partial(token_alignment.PieceTokens, os.path.join(folder, "piece_bpe_32k.model")))
+    return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
 
 
-def alignment_by_brute_force(texts, make_a, make_b):
+def alignment_by_brute_force(texts, byte_level_path, piece_path):
     """Whole texts encoded at once, every pair of tokens compared by its bytes."""
-    a_side, b_side = make_a(), make_b()
+    a_side, b_side = token_alignment.ByteLevelTokens(byte_level_path), token_alignment.PieceTokens(piece_path)
+    whole = Tokenizer.from_file(byte_level_path)
+    whole.encode_special_tokens = True
     docs = {}
     for doc_id, text in texts.items():
         data = (" " + text).encode() if text else b""
         sides = []
-        for side, ids in ((a_side, a_side.tokenizer.encode(" " + text, add_special_tokens=False).ids if text else []), (b_side, b_side.tokenizer.encode(text) if text else [])):
+        for side, ids in ((a_side, whole.encode(" " + text, add_special_tokens=False).ids if text else []), (b_side, b_side.tokenizer.encode(text) if text else [])):
             ends = list(itertools.accumulate(len(side.data[i]) for i in ids))
             sides.append(([(i, end - len(side.data[i]), end) for i, end in zip(ids, ends)], b"".join(side.data[i] for i in ids)))
         (a, data_a), (b, data_b) = sides

@@ -61,39 +61,64 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
-def evidence(token: Column) -> Column:
-    """How far a token speaks against ordinary text, as a natural logarithm; null if it isn't random in its encoding."""
-    text = F.translate(token, "-_=", "+/")
-    alphabet = F.coalesce(*[F.when(_count(text, letters) == F.length(text), F.lit(letters)) for letters in ENCODINGS])
-    # Without its padding a token can be too short for any test.
-    n, k = F.when(F.length(text) > 1, F.length(text).cast("double")), F.length(alphabet).cast("double")
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used, also within lambdas."""
+    return F.transform(F.array(value), use)[0]
 
+
+def _tests(text: Column, alphabet: Column, codes: Column, mean: Column) -> Column:
+    """Whether a text uses its alphabet evenly, changes between its halves as often as chance would, and has uncorrelated neighbours."""
+    n, k = F.size(codes).cast("double"), F.length(alphabet).cast("double")
     uses = F.transform(F.split(alphabet, ""), lambda letter: F.when(letter == "", 0).otherwise(n - F.length(F.replace(text, letter, F.lit("")))))
     squares = F.aggregate(uses, F.lit(0.0), lambda total, use: total + use * use)
     uniformity = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
 
-    codes = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.position(F.substring(text, i, F.lit(1)), alphabet).cast("double"))
-    halves = F.array_join(F.transform(codes, lambda code: F.when(code * 2 > k, "1").otherwise("0")), "")
-    high = _count(halves, "1").cast("double")
-    mixed = 2 * high * (n - high)
-    changes = (2 * n - F.length(F.replace(halves, F.lit("01"), F.lit(""))) - F.length(F.replace(halves, F.lit("10"), F.lit("")))) / 2
-    runs = F.try_divide(changes - mixed / n, F.sqrt(mixed * (mixed - n) / (n * n * (n - 1))))
+    def runs(halves: Column) -> Column:
+        high = _count(halves, "1").cast("double")
+        mixed = 2 * high * (n - high)
+        changes = (2 * n - F.length(F.replace(halves, F.lit("01"), F.lit(""))) - F.length(F.replace(halves, F.lit("10"), F.lit("")))) / 2
+        return F.try_divide(changes - mixed / n, F.sqrt(mixed * (mixed - n) / (n * n * (n - 1))))
 
-    mean = F.aggregate(codes, F.lit(0.0), lambda total, code: total + code) / n
+    changes = _with(F.array_join(F.transform(codes, lambda code: F.when(code * 2 > k, "1").otherwise("0")), ""), runs)
     spread = F.aggregate(codes, F.lit(0.0), lambda total, code: total + (code - mean) * (code - mean))
     nexts = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: (a - mean) * (b - mean))
     correlation = (F.try_divide(F.aggregate(nexts, F.lit(0.0), lambda total, product: total + product), spread) + 1 / n) * F.sqrt(n)
-
     # A token in one half of its alphabet, or of one character, has no value in a test and isn't random.
-    random = (uniformity < DEVIATIONS) & (F.abs(runs) < DEVIATIONS) & (F.abs(correlation) < DEVIATIONS)
-    unlikely = -n * F.log(k)
+    return (uniformity < DEVIATIONS) & (F.abs(changes) < DEVIATIONS) & (F.abs(correlation) < DEVIATIONS)
+
+
+def _unlikely(text: Column, alphabet: Column) -> Column:
+    """The log of how much likelier random characters produce the text than ordinary text does."""
+    n = F.length(text).cast("double")
+    # The alphabet is picked after the text is seen, which makes a match as many times as likely.
+    random = -n * F.log(F.length(alphabet).cast("double")) - math.log(len(ENCODINGS))
+    unlikely, capitals = random, random - math.log(CAPITALS)
     for characters, share in ORDINARY:
         unlikely = unlikely - _count(text, characters) * math.log(share / len(characters))
-    capitals = -n * F.log(k) - math.log(CAPITALS)
     for characters, share in IN_CAPITALS:
         capitals = capitals - _count(text, characters) * math.log(share / len(characters))
     in_capitals = _count(text, "".join(characters for characters, _ in IN_CAPITALS)) == n
-    return F.when(random, F.when(in_capitals, F.least(unlikely, capitals)).otherwise(unlikely))
+    return F.when(in_capitals, F.least(unlikely, capitals)).otherwise(unlikely)
+
+
+def evidence(token: Column) -> Column:
+    """How far a token speaks against ordinary text, as a natural logarithm; null if it isn't random in its encoding.
+
+    The work grows with the length of the token, not with its square.
+    """
+    def judge(text: Column, alphabet: Column) -> Column:
+        letters = F.filter(F.split(text, ""), lambda letter: letter != "")
+        codes = F.transform(letters, lambda letter: F.position(letter, alphabet).cast("double"))
+        mean = lambda codes: F.aggregate(codes, F.lit(0.0), lambda total, code: total + code) / F.size(codes)
+        random = _with(codes, lambda codes: _with(mean(codes), lambda mean: _tests(text, alphabet, codes, mean)))
+        return F.when(random, _unlikely(text, alphabet))
+
+    # Without its padding a token can be too short for any test.
+    def read(text: Column) -> Column:
+        alphabet = F.coalesce(*[F.when(_count(text, letters) == F.length(text), F.lit(letters)) for letters in ENCODINGS])
+        return F.when(F.length(text) > 1, _with(alphabet, lambda alphabet: judge(text, alphabet)))
+
+    return _with(F.translate(token, "-_=", "+/"), read)
 
 
 def least_evidence(counts: dict[int, int], tokens: int) -> float:
@@ -115,7 +140,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``known`` and ``random``: arrays of kind, start and end, by start, in code points with the
     end excluded. Kinds are ``assign``, ``access`` and ``hex`` for known forms and ``random`` for tokens without
-    one that pass the tests. A null or empty text has none; repeated rows each give a row.
+    one that pass the tests. A null or empty text has none; repeated rows each give a row. Texts and tokens of any length are
+    read whole.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     forms = (

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 
@@ -22,6 +23,30 @@ def _plain(dec: Column) -> Column:
     return F.regexp_replace(s, r"\.$", "")
 
 
+def plain_number(text: Column) -> Column:
+    """A number's text without exponent, leading zeros or trailing zeros of the fraction: ``1.0E10`` becomes ``10000000000``."""
+    whole, fraction = F.regexp_extract(text, "^-?([0-9]+)", 1), F.regexp_extract(text, r"\.([0-9]+)", 1)
+    digits = F.concat(whole, fraction)
+    point = F.length(whole) + F.coalesce(F.regexp_extract(text, "E([-+]?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    before = F.when(point <= 0, "0").otherwise(F.rpad(F.substring(digits, F.lit(1), point), point, F.lit("0")))
+    after = F.when(point <= 0, F.concat(F.repeat(F.lit("0"), -point), digits)).otherwise(F.substring(digits, point + 1, F.length(digits)))
+    before, after = F.regexp_replace(before, "^0+(?=.)", ""), F.regexp_replace(after, "0+$", "")
+    plain = F.when(after == "", before).otherwise(F.concat_ws(".", before, after))
+    return F.when(text.startswith("-") & (plain != "0"), F.concat(F.lit("-"), plain)).otherwise(plain)
+
+
+def json_cell(value: Column, dtype: T.DataType) -> Column:
+    """A value as JSON text: dates and times as strings such as ``"2026-01-31 00:00:00"``, NULL as ``null``."""
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        value = value.cast("string")
+    return F.regexp_extract(F.to_json(F.array(value), {"ignoreNullFields": "false"}), r"(?s)^\[(.*)\]$", 1)
+
+
+def plain_cell(cell: Column) -> Column:
+    """A JSON scalar as it is, but for a number: that in plain form, unrounded."""
+    return F.when(cell.rlike("^-?[0-9]"), plain_number(cell)).otherwise(cell)
+
+
 def normalize_cell(cell: Column) -> Column:
     """The comparable text of one JSON scalar cell (NULL for JSON null)."""
     c = F.trim(cell)

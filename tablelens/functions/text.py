@@ -77,9 +77,12 @@ def nfc(values: pd.Series) -> pd.Series:
     return values.map(one, na_action="ignore")
 
 
+def tidy_text(col: Column) -> Column:
+    """A free text in NFC form, with white space runs made one blank and outer blanks removed."""
+    return F.regexp_replace(F.regexp_replace(nfc(col), r"(?U)\s+", " "), r"^ | $", "")
+
+
 def canonical_key(col: Column) -> Column:
-    """Grouping key of a free text: NFC form, white space runs made one blank,
-    outer blanks removed, lower case; an empty result is NULL."""
-    s = F.regexp_replace(nfc(col), r"(?U)\s+", " ")
-    s = F.lower(F.regexp_replace(s, r"^ | $", ""))
+    """Grouping key of a free text: the tidy text in lower case; an empty result is NULL."""
+    s = F.lower(tidy_text(col))
     return F.when(s == "", F.lit(None).cast("string")).otherwise(s)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.numeric import round_half_up, safe_rate
+from tablelens.functions.times import micros_since
 from tablelens.operators.profiling import is_numeric, quoted
 
 
@@ -182,10 +183,8 @@ def enforce_gate(gate: DataFrame) -> None:
 
 def late_arrivals(df: DataFrame, date_column: str = "order_date", loaded_column: str = "ingested_at",
                   late_hours: float = 48.0) -> DataFrame:
-    """Per order day: rows, rows loaded more than ``late_hours`` after the day began, largest delay."""
-    loaded = quoted(loaded_column)
-    start = quoted(date_column).cast(df.schema[loaded_column].dataType)
-    delay_s = F.timestamp_diff("MICROSECOND", start, loaded) / 1e6
+    """Per order day: rows, rows loaded more than ``late_hours`` after the day began (UTC), largest delay."""
+    delay_s = micros_since(quoted(date_column), quoted(loaded_column).cast("timestamp")) / 1e6
     return (df.select(quoted(date_column).alias(date_column), delay_s.alias("d"))
             .groupBy(date_column)
             .agg(F.count(F.lit(1)).alias("rows"),

@@ -4,8 +4,8 @@ A result is the rows of one ``(run_id, question_id, side)``; a row's values are
 its first ``n`` normalized cells. Exact comparison is multiset equality: each
 side's rows are counted +1 / -1 by value and summed per distinct value, a
 partial aggregate that spreads a large result across tasks by its row values.
-Tolerance comparison pairs rows by rank after sorting each side; the ranking
-window holds one result (capped at a few hundred rows by the guarded runner).
+Tolerance comparison pairs rows by rank after one sort of all results, which
+spreads a large result over many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.cells import cell_sort_key, is_number_text, normalize_cell
+from tablelens.operators.numbering import number_rows
+from tablelens.sources.tables import checkpointed
 
 PAIR = ["run_id", "question_id"]
 
@@ -49,9 +51,9 @@ def compare_exact(normalized: DataFrame) -> DataFrame:
 
 def sorted_ranks(normalized: DataFrame) -> DataFrame:
     """Each result's rows ranked 1.. by value order (NULL, numbers, strings; prefix first)."""
-    key = F.transform("values", cell_sort_key)
-    w = Window.partitionBy("run_id", "question_id", "side").orderBy(key, F.col("row_index"))
-    return normalized.withColumn("rank", F.row_number().over(w))
+    result = [*PAIR, "side"]
+    in_order = normalized.orderBy(*result, F.transform("values", cell_sort_key), "row_index")
+    return number_rows(checkpointed(in_order.withColumn("rank", F.monotonically_increasing_id())), result, "rank", first=1)
 
 
 def numeric_reference_pairs(normalized: DataFrame, questions: DataFrame) -> DataFrame:

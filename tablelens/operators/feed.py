@@ -8,9 +8,14 @@ detect a conflict without a window that would hold an id's history in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.functions.text import canonical_key, tidy_text
+from tablelens.sources.tables import checkpointed
+
 FEED_COLUMNS = ["transaction_id", "batch_date", "order_date", "product", "region",
                 "revenue", "quantity", "channel"]
 
@@ -72,6 +77,46 @@ def batch_freshness(checked: DataFrame, deliveries: DataFrame, late_after_hours:
         "batch_date", *counts, "first_received_at", "last_received_at")
 
 
+def preview_merge(current: DataFrame, merged: DataFrame) -> DataFrame:
+    """Sales that a merge adds or changes, with the columns that differ and the revenue before and after.
+
+    Products and regions differ only if their canonical keys do. The keys are made for the few sales with some
+    difference in the stored values.
+    """
+    compared = ["order_date", "product", "region", "revenue", "quantity"]
+    old = current.select(F.col("transaction_id").alias("old_id"), *[F.col(name).alias(f"old_{name}") for name in compared])
+    both = merged.join(old, F.col("transaction_id") == F.col("old_id"), "left")
+    new = F.col("old_id").isNull()
+    differs = lambda name: ~F.col(name).eqNullSafe(F.col(f"old_{name}"))
+    touched = both.where(new | reduce(Column.__or__, map(differs, compared)))
+    for name in ("product", "region"):
+        touched = touched.withColumn(name, canonical_key(F.col(name))).withColumn(f"old_{name}", canonical_key(F.col(f"old_{name}")))
+    changed = F.when(new, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*[F.when(differs(name), name) for name in compared])))
+    return touched.select(
+        "transaction_id", F.when(new, "new").otherwise("changed").alias("change"), changed.alias("changed_columns"), "old_revenue",
+        F.col("revenue").alias("new_revenue")).where((F.col("change") == "new") | (F.size("changed_columns") > 0))
+
+
+def one_spelling(sales: DataFrame, column: str) -> DataFrame:
+    """``sales`` with one tidy spelling for all values of ``column`` that share a canonical key: the most frequent one."""
+    spelled = sales.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("raw")).agg(F.count(F.lit(1)).alias("n")).select(
+        "raw", canonical_key(F.col("raw")).alias("key"), tidy_text(F.col("raw")).alias("tidy"), "n")
+    spelled = checkpointed(spelled.where(F.col("key").isNotNull()))
+    rank = F.struct((-F.sum("n")).alias("order"), F.col("tidy"))
+    best = spelled.groupBy("key", "tidy").agg(rank.alias("rank")).groupBy("key").agg(F.min("rank").alias("best"))
+    spellings = spelled.join(best, "key").select(F.col("raw").alias(column), F.col("best.tidy").alias("spelling"))
+    return sales.join(spellings, column, "left").withColumn(column, F.col("spelling")).drop("spelling")
+
+
+def published_sales(merged: DataFrame) -> DataFrame:
+    """The merged sales as reports read them: one spelling per product, region, channel and customer, and revenue marked."""
+    for column in ("product", "region", "channel"):
+        merged = one_spelling(merged, column)
+    ok = F.coalesce((F.col("revenue") > 0) & ~F.isnan("revenue"), F.lit(False))
+    return merged.select("transaction_id", "order_date", "product", "region", "revenue", "quantity",
+                         canonical_key(F.col("customer_email")).alias("customer_email"), "channel", ok.alias("revenue_ok"))
+
+
 def merge_feed(current: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(merged current sales, ids whose latest batch holds conflicting rows).
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import assistant, checks, compare, drift, evaluate, profiling, sqltext
-from tablelens.plans.sqllog import valid_questions
+from tablelens.plans.sqllog import guarded_session, valid_questions
 from tablelens.sources import baselines as bl
-from tablelens.sources.tables import job_dir, read_table, register_views
+from tablelens.sources.tables import checkpointed, data_set_dir, job_dir, path_exists, read_table
 
 SALES = "sales_transactions"
 
@@ -46,6 +46,29 @@ def complete_prompts(spark, data_dir, model, run_dir: str | None = None,
     return _persist(replies.select("question_id", "reply", "error"), os.path.join(run_dir, "replies"))
 
 
+def ask_distinct_prompts(spark: SparkSession, data_dir: str, model, model_name: str, store: str | None = None,
+                         concurrency: int = assistant.CALLS_AT_ONCE, calls_per_write: int = 16 * assistant.CALLS_AT_ONCE) -> DataFrame:
+    """Each distinct SQL request of the valid questions with the model's reply; no request is paid for twice.
+
+    ``store`` is a table of finished replies by model name and prompt, by default the data set's own. Prompts that it
+    lacks are sent, and their replies stored, ``calls_per_write`` at a time, so a stop costs the calls of one such
+    portion at most. Failed calls are not stored: their reply is NULL now, and the next run sends them again.
+    """
+    store = store or data_set_dir(spark, data_dir, "model_replies")
+    read = lambda: spark.read.schema("model string, prompt string, reply string").parquet(store).where(F.col("model") == model_name)
+    if not path_exists(spark, store):
+        spark.createDataFrame([], "model string, prompt string, reply string").write.mode("append").parquet(store)
+    prompts = _persist(sql_prompts(spark, data_dir).groupBy("prompt").agg(F.count(F.lit(1)).alias("questions")),
+                       job_dir(spark, "answers", uuid.uuid4().hex, "prompts"))
+    new = prompts.select("prompt").join(read().select("prompt"), "prompt", "left_anti")
+    portions = max(1, -(-new.count() // calls_per_write))
+    new = checkpointed(new.withColumn("portion", F.pmod(F.xxhash64("prompt"), F.lit(portions))))
+    for portion in range(portions):
+        replies = assistant.complete_prompts(new.where(F.col("portion") == portion).select("prompt"), model, assistant.SQL_SYSTEM, concurrency=concurrency)
+        replies.where(F.col("reply").isNotNull()).select(F.lit(model_name).alias("model"), "prompt", "reply").write.mode("append").parquet(store)
+    return prompts.join(read().groupBy("prompt").agg(F.min("reply").alias("reply")), "prompt", "left")
+
+
 def generate_sql(spark, data_dir, model, run_dir: str | None = None,
                      concurrency: int = assistant.CALLS_AT_ONCE):
     """Candidate SQL per valid question (fences and outer white space removed)."""
@@ -84,14 +107,14 @@ def answer_questions(spark: SparkSession, data_dir: str, model, max_attempts: in
     The loop runs at most ``max_attempts`` rounds over the whole question table;
     each round's replies and statuses are written before the next round reads them.
     """
-    register_views(spark, data_dir)
+    session = guarded_session(spark, data_dir)
     run_dir = job_dir(spark, "answers", uuid.uuid4().hex)
     questions = valid_questions(spark, data_dir)
     text = schema_text(spark, data_dir)
     gen = assistant.generate_sql(sql_prompts(spark, data_dir), model, concurrency)
     current = _persist(gen.select("question_id", F.lit(1).alias("attempt"), "sql", "model_error"),
                        os.path.join(run_dir, "attempt=1", "sql"))
-    rounds = [_persist(_check_and_run(spark, current, os.path.join(run_dir, "attempt=1", "run"), max_rows, preview_rows),
+    rounds = [_persist(_check_and_run(session, current, os.path.join(run_dir, "attempt=1", "run"), max_rows, preview_rows),
                        os.path.join(run_dir, "attempt=1", "status"))]
     for attempt in range(2, max_attempts + 1):
         failed = rounds[-1].where(F.col("status") == "error")
@@ -105,7 +128,7 @@ def answer_questions(spark: SparkSession, data_dir: str, model, max_attempts: in
         repaired = assistant.repair_failed_sql(inputs, text, model, concurrency).select(
             "question_id", "attempt", "sql", "model_error")
         current = _persist(repaired, os.path.join(run_dir, f"attempt={attempt}", "sql"))
-        rounds.append(_persist(_check_and_run(spark, current, os.path.join(run_dir, f"attempt={attempt}", "run"), max_rows, preview_rows),
+        rounds.append(_persist(_check_and_run(session, current, os.path.join(run_dir, f"attempt={attempt}", "run"), max_rows, preview_rows),
                                os.path.join(run_dir, f"attempt={attempt}", "status")))
     allr = rounds[0]
     for r in rounds[1:]:
@@ -140,7 +163,7 @@ def evaluate_answers(spark: SparkSession, data_dir: str, model, max_attempts: in
     run = F.lit(0).cast("long").alias("run_id")
     sides = answers.where(F.col("success")).select("question_id", F.lit("agent").alias("side"), "sql").union(
         questions.select("question_id", F.lit("reference"), assistant.guarded_sql_text(F.col("reference_sql"))))
-    _, rows = assistant.run_guarded_queries(spark, sides.where(F.col("sql").isNotNull()), os.path.join(run_dir, "run"), max_rows)
+    _, rows = assistant.run_guarded_queries(guarded_session(spark, data_dir), sides.where(F.col("sql").isNotNull()), os.path.join(run_dir, "run"), max_rows)
     results = sides.join(rows, "sql").select(run, "question_id", "side", "row_index", "cells")
     normalized = _persist(compare.normalize_result_cells(results, questions), os.path.join(run_dir, "results"))
     outcomes = answers.select(run, "question_id", "sql", "attempts", "success")

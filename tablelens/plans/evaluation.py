@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import compare, evaluate, sqltext
 from tablelens.plans.sqllog import valid_questions
-from tablelens.sources.tables import data_set_dir, job_dir, path_exists, read_table
+from tablelens.sources.tables import data_set_dir, job_dir, path_exists, read_table, write_once
 
 PAIR = ["run_id", "question_id"]
+LOG_COLUMNS = ["run_timestamp", "total_questions", "correct", "accuracy", "avg_attempts_per_question", "questions_needing_self_correction"]
 
 
 def _attempts(spark, data_dir) -> DataFrame:
@@ -110,13 +112,20 @@ def suite_regressions(spark, data_dir):
     return evaluate.suite_regressions(scored, _attempts(spark, data_dir), valid_questions(spark, data_dir))
 
 
-def evaluate_runs(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
-    """Score every run, store the scores, append one summary per run to :func:`working_log`.
+def compare_runs(spark, data_dir):
+    """Questions gained and lost between each two runs."""
+    return evaluate.compare_runs(_written(scores(spark, data_dir), spark, "scores"), _attempts(spark, data_dir))
+
 
-    The run time names the evaluation, and is written down before its work begins. An evaluation that was
-    stopped before it reached the log is taken up again under its own time, so no summary is appended twice.
+def logged_run(spark: SparkSession, data_dir: str, kind: str, run_time: dt.datetime | None,
+               evaluate_into: Callable[[str], DataFrame]) -> tuple[str, DataFrame]:
+    """Run an evaluation and append its summary to :func:`working_log` once; returns its folder and the summary.
+
+    ``evaluate_into`` writes below the folder that it is given and returns the summary rows. The run time names the
+    evaluation, and is written down before its work begins. An evaluation of this ``kind`` that was stopped before it
+    reached the log is taken up again under its own time, so no summary is appended twice.
     """
-    log, pending = working_log(spark, data_dir), data_set_dir(spark, data_dir, "evaluations", "pending")
+    log, pending = working_log(spark, data_dir), data_set_dir(spark, data_dir, "evaluations", f"pending-{kind}")
 
     def logged(stamp: str) -> bool:
         return spark.read.parquet(log).where(F.col("run_timestamp") == stamp).limit(1).count() > 0
@@ -126,13 +135,17 @@ def evaluate_runs(spark: SparkSession, data_dir: str, run_time: dt.datetime | No
         begun = spark.read.parquet(pending).first()["run_timestamp"]
         stamp = stamp if logged(begun) else begun
     spark.createDataFrame([(stamp,)], "run_timestamp string").write.mode("overwrite").parquet(pending)
-    run_dir = data_set_dir(spark, data_dir, "evaluations", stamp.replace(":", ""))
-    if not path_exists(spark, run_dir + "/summary/_SUCCESS"):
-        scores(spark, data_dir).write.mode("overwrite").parquet(run_dir + "/scores")
-        summary = evaluate.eval_summary(spark.read.parquet(run_dir + "/scores"), _attempts(spark, data_dir))
-        summary.withColumn("run_timestamp", F.lit(stamp)).write.mode("overwrite").parquet(run_dir + "/summary")
-    summary = spark.read.parquet(run_dir + "/summary")
-    counts = ["run_timestamp", "total_questions", "correct", "accuracy", "avg_attempts_per_question", "questions_needing_self_correction"]
+    run_dir = data_set_dir(spark, data_dir, "evaluations", kind, stamp.replace(":", ""))
+    summary = write_once(spark, run_dir + "/summary", lambda: evaluate_into(run_dir).withColumn("run_timestamp", F.lit(stamp)))
     if not logged(stamp):
-        summary.select(*counts).write.mode("append").parquet(log)
-    return summary.select("run_id", *counts)
+        summary.select(*LOG_COLUMNS).write.mode("append").parquet(log)
+    return run_dir, summary
+
+
+def evaluate_runs(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Score every run, store the scores, append one summary per run to :func:`working_log`."""
+    def score_into(run_dir: str) -> DataFrame:
+        return evaluate.eval_summary(write_once(spark, run_dir + "/scores", lambda: scores(spark, data_dir)), _attempts(spark, data_dir))
+
+    _, summary = logged_run(spark, data_dir, "runs", run_time, score_into)
+    return summary.select("run_id", *LOG_COLUMNS)

@@ -9,11 +9,11 @@ leaves none of its old rows behind.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelens.operators import checks, sales
 from tablelens.operators import feed as feed_ops
-from tablelens.sources.tables import data_set_dir, read_table
+from tablelens.sources.tables import checkpointed, data_set_dir, read_table
+from tablelens.sources.versions import replace_table
 
 
 def stage_batches(feed: DataFrame, path: str) -> DataFrame:
@@ -44,21 +44,33 @@ def merge_sales_feed(spark, data_dir, gate_column: str | None = None):
     """Upsert all staged batches into the current sales; conflicting ids are set aside.
 
     The merged table follows from the sales table and the staged batches alone, so merging again, or after a
-    stop, gives the same table. It is written to a version folder named after the batches that it holds, and
-    readers of the version before are not disturbed. With ``gate_column`` the job stops before it writes if the
-    merged column breaks a rule of the quality gate.
+    stop, gives the same table. It replaces the one before in one step, see :mod:`tablelens.sources.versions`.
+    With ``gate_column`` the job stops before it writes if the merged column breaks a rule of the quality gate.
     """
     valid = feed_ops.accepted(stage_feed(spark, data_dir))
     current = sales.current_sales(read_table(spark, data_dir, "sales_transactions"))
     merged, conflicts = feed_ops.merge_feed(current, valid)
     if gate_column is not None:
         checks.enforce_gate(checks.quality_gate(merged, gate_column))
-    batches = valid.agg(F.max("batch_date"), F.count_distinct("batch_date")).first()
-    version = f"through={batches[0]}_batches={batches[1]}"
-    conflicts.write.mode("overwrite").parquet(data_set_dir(spark, data_dir, "feed", "conflicts", version))
-    path = data_set_dir(spark, data_dir, "feed", "merged", version)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    replace_table(conflicts, data_set_dir(spark, data_dir, "feed", "conflicts"))
+    return replace_table(merged, data_set_dir(spark, data_dir, "feed", "merged"))
+
+
+def _merge_unstaged(spark, data_dir) -> tuple[DataFrame, DataFrame]:
+    """Current sales, and what they would be with the feed merged; nothing is written."""
+    current = sales.current_sales(read_table(spark, data_dir, "sales_transactions"))
+    return current, feed_ops.merge_feed(current, feed_ops.accepted(feed_ops.check_feed(read_table(spark, data_dir, "sales_feed"))))[0]
+
+
+def preview_feed_merge(spark, data_dir):
+    """Sales that merging the feed would add or change."""
+    return feed_ops.preview_merge(*_merge_unstaged(spark, data_dir))
+
+
+def publish_sales(spark, data_dir):
+    """Replace the published sales table by the merged sales in clean form, in one step for its readers."""
+    published = feed_ops.published_sales(checkpointed(_merge_unstaged(spark, data_dir)[1]))
+    return replace_table(published, data_set_dir(spark, data_dir, "published", "sales"))
 
 
 def feed_batch_freshness(spark, data_dir, late_after_hours: int = 48):

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.operators import checks, drift, profiling
+from tablelens.operators import checks, discovery, drift, profiling, sales
 from tablelens.sources import baselines as bl
 from tablelens.sources.tables import PROJECT_TABLES, data_set_dir, path_exists, read_table
 
@@ -28,7 +28,7 @@ def _sales(spark, data_dir) -> DataFrame:
 
 def _store(spark, data_dir, store: str | None = None) -> DataFrame:
     """The baseline store at the path ``store``, or the saves that the data set came with."""
-    return spark.read.parquet(store) if store else read_table(spark, data_dir, "profile_baselines")
+    return bl.read_store(spark, store) if store else read_table(spark, data_dir, "profile_baselines")
 
 
 def sales_profile(spark, data_dir) -> DataFrame:
@@ -93,6 +93,20 @@ def working_store(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def _seed_store(spark: SparkSession, data_dir: str, store: str | None) -> str:
+    """The path ``store``, filled with the saves that the data set came with if nothing is there; by default the working store."""
+    if store is None:
+        return working_store(spark, data_dir)
+    if not path_exists(spark, store + "/_SUCCESS"):
+        _store(spark, data_dir).write.mode("overwrite").parquet(store)
+    return store
+
+
+def baseline_retention(spark: SparkSession, data_dir: str, keep: int = 1, store: str | None = None) -> DataFrame:
+    """Remove each table's saves beyond its newest ``keep`` valid ones from the baseline store; returns the removed saves."""
+    return bl.prune_store(spark, _seed_store(spark, data_dir, store), keep)
+
+
 def save_baselines(spark, data_dir, saved_at: dt.datetime | None = None):
     """Append the current profiles of the two sales tables to the data set's baseline store."""
     saved_at = saved_at or dt.datetime.now(dt.timezone.utc)
@@ -153,6 +167,18 @@ def null_concentration(spark, data_dir):
     return checks.null_concentration(_sales(spark, data_dir), "revenue", ["product", "region", "order_date"])
 
 
+def null_slices(spark, data_dir):
+    return discovery.null_slices(sales.current_sales(_sales(spark, data_dir)))
+
+
+def distribution_drift(spark, data_dir):
+    return discovery.distribution_drift(_sales(spark, data_dir))
+
+
+def related_columns(spark, data_dir, tables: Sequence[str] = (*PROJECT_TABLES, "feed_deliveries")):
+    return discovery.related_columns({name: read_table(spark, data_dir, name) for name in tables})
+
+
 def date_coverage(spark, data_dir):
     return checks.date_coverage(_sales(spark, data_dir), "order_date")
 
@@ -191,9 +217,8 @@ def data_quality_run(spark: SparkSession, data_dir: str, model=None, run_id: str
                      saved_at: dt.datetime | None = None, table: str = SALES, store: str | None = None) -> DataFrame:
     """Profile a table, diff it against its baseline, report, then save.
 
-    ``store`` is the path of the baseline store that the run compares with and appends to, such as
-    :func:`working_store`. Without one the run compares with the saves that the data set came with, and keeps
-    its own store in the run's folder.
+    ``store`` is the path of the baseline store that the run compares with and appends to, by default
+    :func:`working_store`. A new path starts with the saves that the data set came with.
 
     The profile and the drift summary are written to the run's folder before
     the new baseline is appended, so the comparison always uses the old
@@ -203,17 +228,15 @@ def data_quality_run(spark: SparkSession, data_dir: str, model=None, run_id: str
     saved_at = saved_at or dt.datetime.now(dt.timezone.utc)
     run_id = run_id or saved_at.strftime("%Y%m%dT%H%M%S%f")
     run_dir = data_set_dir(spark, data_dir, "quality_runs", table, run_id)
-    store_path = store or run_dir + "/store"
-    if not path_exists(spark, store_path + "/_SUCCESS"):
-        _store(spark, data_dir).write.mode("overwrite").parquet(store_path)
+    store_path = _seed_store(spark, data_dir, store)
     meta_path = run_dir + "/meta"
-    if path_exists(spark, meta_path):
+    if path_exists(spark, meta_path + "/_SUCCESS"):
         saved_at = spark.read.parquet(meta_path).first()["saved_at"]
     else:
         spark.createDataFrame([(saved_at,)], "saved_at timestamp").write.mode("overwrite").parquet(meta_path)
     summary_path = run_dir + "/summary"
-    if not path_exists(spark, summary_path):
-        store = spark.read.parquet(store_path)
+    if not path_exists(spark, summary_path + "/_SUCCESS"):
+        store = bl.read_store(spark, store_path)
         profile = profiling.profile_table(read_table(spark, data_dir, table), table)
         profile.write.mode("overwrite").parquet(run_dir + "/profile")
         profile = spark.read.parquet(run_dir + "/profile")
@@ -246,7 +269,7 @@ def data_quality_run(spark: SparkSession, data_dir: str, model=None, run_id: str
                      .where((F.col("table_name") == table)
                             & (F.col("saved_at") == F.lit(saved_at).cast("timestamp"))).limit(1).count() > 0)
     marker = run_dir + "/saved"
-    if not path_exists(spark, marker) and not already_saved:
+    if not path_exists(spark, marker + "/_SUCCESS") and not already_saved:
         bl.save_baselines(spark.read.parquet(run_dir + "/profile"), store_path, saved_at).write.mode(
             "overwrite").parquet(marker)
     return spark.read.parquet(summary_path)
@@ -256,11 +279,9 @@ def quality_run_all_tables(spark: SparkSession, data_dir: str, model=None, table
                            run_id: str | None = None, store: str | None = None) -> DataFrame:
     """:func:`data_quality_run` for each of ``tables``, with one baseline store for all of them.
 
-    Without ``store`` the run keeps its own, which starts with the saves that the data set came with. A rerun with
-    the same ``run_id`` after a stop goes on with the tables that are left, and saves no baseline twice.
+    Without ``store`` that is :func:`working_store`. A rerun with the same ``run_id`` after a stop goes on with the tables that are left, and saves no baseline twice.
     """
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    store = store or data_set_dir(spark, data_dir, "quality_runs", "stores", run_id)
     runs = [data_quality_run(spark, data_dir, model, run_id, table=table, store=store) for table in dict.fromkeys(tables)]
     return reduce(DataFrame.unionByName, runs)
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.functions.cells import plain_cell
 from tablelens.operators import assistant, compare, sqltext
+from tablelens.operators.numbering import number_rows
 from tablelens.sources import questions as qs
 from tablelens.sources.tables import data_set_dir, job_dir, new_run_token, read_table, register_views
 
@@ -68,14 +70,33 @@ def preview_result(spark, data_dir):
     return compare.preview_result(read_table(spark, data_dir, "result_rows"))
 
 
-def run_guarded_query(spark, data_dir, max_rows: int = 200):
-    """Each valid question's reference SQL, checked read-only and run capped.
+def guarded_session(spark: SparkSession, data_dir: str) -> SparkSession:
+    """A session for SQL texts from outside: it has a view of the sales table, takes no file as a table, and its times are UTC."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    register_views(session, data_dir, [SALES])
+    return session
+
+
+def guarded_query_rows(spark: SparkSession, data_dir: str, queries: DataFrame | None = None) -> DataFrame:
+    """Every row that SQL texts return over the sales table, numbered in the order that each text asks for.
 
-    The data set's tables are registered as temporary views so the texts can
-    name them; distinct texts run once each.
+    ``queries`` has the texts in its column ``sql``; by default they are the reference SQL of the valid questions.
+    Texts that are rejected or fail have no rows.
     """
-    register_views(spark, data_dir)
+    if queries is None:
+        queries = valid_questions(spark, data_dir).select(F.col("reference_sql").alias("sql"))
+    texts = queries.select(assistant.guarded_sql_text(F.col("sql")).alias("sql")).where(F.col("sql").isNotNull())
+    run_dir = job_dir(spark, "guarded", new_run_token())
+    runs, rows = assistant.run_guarded_queries(guarded_session(spark, data_dir), texts, run_dir, max_rows=None)
+    kept = rows.join(runs.where(F.col("status") == "ok").select("sql"), "sql", "left_semi")
+    return number_rows(kept, ["sql"], "row_index").select("sql", "row_index", F.transform("cells", plain_cell).alias("cells"))
+
+
+def run_guarded_query(spark, data_dir, max_rows: int = 200):
+    """Each valid question's reference SQL, checked read-only and run capped; distinct texts run once each."""
     q = valid_questions(spark, data_dir).select(
         "question_id", assistant.guarded_sql_text(F.col("reference_sql")).alias("sql"))
-    runs, rows = assistant.run_guarded_queries(spark, q, job_dir(spark, "guarded", new_run_token()), max_rows)
+    runs, rows = assistant.run_guarded_queries(guarded_session(spark, data_dir), q, job_dir(spark, "guarded", new_run_token()), max_rows)
     return q.join(assistant.run_summary(runs, rows), "sql", "left").select("question_id", "status", "row_count")

@@ -4,7 +4,8 @@ A save is a row ``(baseline_id, table_name, saved_at, profile_json)`` whose text
 holds ``{"row_count": n, "columns": {name: {"dtype", "null_count", "null_rate",
 "distinct_count", "min", "max", "avg", "stddev"}}}``. Saves are only ever
 appended, so the store keeps each table's history and a save of one table never
-touches another's. Parsing runs on the executors with ``from_json``; the latest
+touches another's. Pruned saves are named in a second table beside the store,
+which :func:`read_store` leaves out; so others may append and read meanwhile. Parsing runs on the executors with ``from_json``; the latest
 save per table is a ``max_by`` aggregate, never a collect.
 """
 
@@ -12,11 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelens.sources.tables import path_exists
+from tablelens.sources.tables import checkpointed, path_exists
 
 PROFILE_JSON_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
@@ -32,6 +33,7 @@ PROFILE_JSON_SCHEMA = T.StructType([
     ]))),
 ])
 
+SAVE_KEY = ["table_name", "baseline_id", "saved_at"]
 STORE_SCHEMA = "baseline_id bigint, table_name string, saved_at timestamp, profile_json string"
 
 # Older saves spell types by their class name; these are the simple-form equivalents.
@@ -48,6 +50,42 @@ CLASS_FORM_TYPES = {
 }
 
 
+def _removed_path(store_path: str) -> str:
+    return store_path + "-removed"
+
+
+def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The saves in the store at ``store_path`` that were not pruned."""
+    saves = spark.read.parquet(store_path)
+    if not path_exists(spark, _removed_path(store_path) + "/_SUCCESS"):
+        return saves
+    return saves.join(spark.read.parquet(_removed_path(store_path)), SAVE_KEY, "left_anti").select(saves.columns)
+
+
+def outdated_saves(store: DataFrame, keep: int = 1) -> DataFrame:
+    """Saves older than the ``keep``-th newest valid save of their table, with the number of newer valid saves.
+
+    A table with fewer valid saves loses none. Invalid saves count for nothing, but go once they are old enough.
+    """
+    if keep < 1:
+        raise ValueError("keep at least one save")
+    saves = store.dropDuplicates().select(*SAVE_KEY, F.from_json("profile_json", PROFILE_JSON_SCHEMA)["columns"].isNotNull().cast("long").alias("valid"))
+    newer = Window.partitionBy("table_name").orderBy(F.col("saved_at").desc(), F.col("baseline_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    counted = saves.withColumn("newer_valid_saves", F.coalesce(F.sum("valid").over(newer), F.lit(0)))
+    return counted.where(F.col("newer_valid_saves") >= keep).select("table_name", "baseline_id", "saved_at", "newer_valid_saves")
+
+
+def prune_store(spark: SparkSession, store_path: str, keep: int = 1) -> DataFrame:
+    """Take :func:`outdated_saves` out of the store at ``store_path`` and return them.
+
+    Their keys are appended to the table of removed saves. A stop midway leaves some of them in place, which the next
+    run removes; no other save is touched.
+    """
+    outdated = checkpointed(outdated_saves(read_store(spark, store_path), keep))
+    outdated.select(*SAVE_KEY).write.mode("append").parquet(_removed_path(store_path))
+    return outdated
+
+
 def normalize_dtype(col: Column) -> Column:
     """A stored type name in simple form (``LongType()`` becomes ``bigint``)."""
     lookup = F.create_map(*[F.lit(x) for kv in CLASS_FORM_TYPES.items() for x in kv])

@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -92,6 +93,27 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(files.exists(path)) and bool(files.getFileStatus(path).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it doesn't exist."""
+    files, path = _file_system(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(path) if entry.isDirectory()] if files.exists(path) else []
+
+
+def write_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, made and written now unless an earlier run finished it."""
+    if not path_exists(spark, path + "/_SUCCESS"):
+        make().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the shared work folder, so that its rows and their order stay as they are."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_work_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def write_and_reload(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Materialize ``df`` as Parquet at ``path`` and return a scan of it, cutting lineage."""
     df.write.mode(mode).parquet(path)

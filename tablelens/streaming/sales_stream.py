@@ -25,11 +25,11 @@ from tablelens.operators.profiling import quoted
 from tablelens.sources.tables import data_set_dir, is_folder, read_table, table_path
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, options: dict | None = None) -> DataFrame:
     """A table of a data-set folder as a file stream (a folder, or one file in it)."""
     schema = read_table(spark, data_dir, name).schema
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**options or {})
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

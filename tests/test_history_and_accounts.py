@@ -94,7 +94,7 @@ def test_suite_regressions(spark, data_root, scale):
 
 def test_quality_run_of_all_tables_saves_each_profile_once(spark, data_root, tmp_path):
     data_dir, store = f"{data_root}/sf0.001", str(tmp_path / "store")
-    alone = quality.data_quality_run(spark, data_dir).collect()
+    alone = quality.data_quality_run(spark, data_dir, store=str(tmp_path / "other")).collect()
     first = quality.quality_run_all_tables(spark, data_dir, run_id="one", store=store).collect()
     saves = spark.read.parquet(store).count()
     assert {r.table_name for r in first} == set(PROJECT_TABLES) and alone[0] in first

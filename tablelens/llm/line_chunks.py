@@ -81,15 +81,16 @@ def drop_repeated_chunks(docs: DataFrame, removed: str | None = None) -> DataFra
     which everything is repeated becomes empty, and a null stays null. Rows that share a ``doc_id`` and a
     text count as one document. ``removed`` names a new column for the number of lines taken out.
     """
-    repeats = repeated_passages(docs)
+    found = repeated_passages(docs)
+    repeats = found["repeats"]
     lines = F.split(docs["text"], "\n", -1)
-    same = F.filter("repeats", lambda r: _part(lines, r["start"], r["end"]) == r["passage"])
+    same = F.filter(repeats, lambda r: _part(lines, r["start"], r["end"]) == r["passage"])
     begin = F.concat(F.array(F.lit(0)), F.transform(same, lambda r: r["end"]))
     end = F.concat(F.transform(same, lambda r: r["start"]), F.array(F.size(lines)))
     left = F.flatten(F.zip_with(begin, end, lambda b, e: F.slice(lines, b + 1, F.greatest(e - b, F.lit(0)))))
-    text = F.when(F.col("repeats").isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
-    taken = F.when(F.col("repeats").isNull(), 0).otherwise(F.size(lines) - F.size(left)).cast("long")
+    text = F.when(repeats.isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
+    taken = F.when(repeats.isNull(), 0).otherwise(F.size(lines) - F.size(left)).cast("long")
     columns = [text.alias("text") if name == "text" else docs[f"`{name}`"] for name in docs.columns]
-    return docs.join(repeats, docs["doc_id"] == repeats["owner"], "left").select(
+    return docs.join(found, docs["doc_id"] == found["owner"], "left").select(
         *columns, *([taken.alias(removed)] if removed else [])
     )

@@ -121,12 +121,12 @@ def fit(documents: list[np.ndarray], labels: list[int], rounds: int = 200, rate:
     return LineModel(weights[:-4].reshape(width, 2), weights[-4:].reshape(2, 2))
 
 
-def train(docs: DataFrame, labels: DataFrame, per_label: int = 1500, lines: int = 60) -> LineModel | None:
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 1500, stretch: int = 60) -> LineModel | None:
     """Fit the line model on at most ``per_label`` labelled documents of each quality.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1). The sample is the documents with the lowest hash of
-    their id, so it is spread over all of them and is the same each time; of each, the first ``lines`` lines
-    are used. These bounds hold for the fit alone. Returns None when either quality has no document with a word.
+    their id, so it is spread over all of them and is the same each time. All their lines are used, in stretches of
+    ``stretch`` lines, so that one long document doesn't set the size of all. The bound holds for the fit alone. Returns None when either quality has no document with a word.
     """
     chosen = None
     for quality in (0, 1):
@@ -136,13 +136,15 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 1500, lines: int
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def convert(values: list) -> tuple:
-        return ([[x for _, features in line_features(text or "")[:lines] for x in features] for text in values],)
+        return ([[x for _, features in line_features(text or "") for x in features] for text in values],)
 
     rows = map_column(texts, "text", lambda: convert, "features array<float>", ["doc_id", "quality"]).collect()
     rows = sorted(row for row in rows if row.features)
     if {row.quality for row in rows} != {0, 1}:
         return None
-    return fit([np.array(row.features).reshape(-1, len(FEATURES)) for row in rows], [row.quality for row in rows])
+    size = stretch * len(FEATURES)
+    parts = [(row.features[at : at + size], row.quality) for row in rows for at in range(0, len(row.features), size)]
+    return fit([np.array(features).reshape(-1, len(FEATURES)) for features, _ in parts], [quality for _, quality in parts])
 
 
 def repeated_window_words(words: list, size: int = 3) -> int:

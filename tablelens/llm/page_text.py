@@ -33,6 +33,7 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset({"article", "main"})
+NEVER_ASIDE = ARTICLE | {"html", "body"}
 ASIDE = frozenset("nav header footer aside form button select menu dialog".split())
 #: Words in the class, id or role of elements that hold no article text.
 ASIDE_NAMES = frozenset(
@@ -41,8 +42,31 @@ ASIDE_NAMES = frozenset(
     " social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Words that may stand beside those without saying that the element holds anything else: ``ad-box``, ``site-footer``.
+PLAIN_NAMES = frozenset(
+    "area article articles bar block bottom box buttons container content form global group icons inner item items left link links list"
+    " main outer page panel posts primary right secondary section site slot stories top unit user wrap wrapper".split()
+)
+
 #: Pages of other content on each side that a page is compared with, and how many of them must have a line of the template.
 NEAR, SEVERAL = 2, 2
+#: Copies of a page that are written at the same time.
+COPIES_AT_ONCE = 256
+#: Pages that have so large a share of their lines in common are versions of one article, and say nothing about the template.
+SAME_ARTICLE = 0.8
+
+
+def _names_aside(attributes: str) -> bool:
+    """Whether a class, id or role says that an element holds no article text.
+
+    All words of one name must say so: ``has-sidebar`` and ``social-history`` are names of something else.
+    """
+    for found in NAMES.findall(attributes):
+        for name in "".join(found).lower().split():
+            words = {word for word in re.split(r"[^a-z]+", name) if word}
+            if words & ASIDE_NAMES and words <= ASIDE_NAMES | PLAIN_NAMES:
+                return True
+    return False
 
 
 def page_lines(page: str | None) -> tuple[list[str], bool]:
@@ -85,8 +109,8 @@ def page_lines(page: str | None) -> tuple[list[str], bool]:
         if closing:
             articles -= name in ARTICLE and articles > 0
         elif name not in VOID:
-            named = {word for found in NAMES.findall(tag[4]) for word in re.split(r"[^a-z0-9]+", "".join(found).lower())} if tag[4] else ()
-            if name in ASIDE or not ASIDE_NAMES.isdisjoint(named) and name not in ("html", "body") and name not in ARTICLE:
+            own_header = name == "header" and articles > 0  # an article's header has its headline
+            if name in ASIDE and not own_header or name not in NEVER_ASIDE and _names_aside(tag[4]):
                 aside, depth = name, 1
             articles += name in ARTICLE
     if aside is None:
@@ -139,12 +163,14 @@ def _runs_of_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def template_lines(lines: Sequence[str], others: Iterable[Sequence[str]]) -> set[int]:
-    """Which lines several different pages of ``others`` have in the same order."""
+    """Which lines several different pages of ``others`` have in the same order. Other versions of the page don't count."""
     found: Counter[int] = Counter()
     for other in {tuple(other) for other in others} - {tuple(lines)}:
         if both := set(lines).intersection(other):
             own = [i for i, line in enumerate(lines) if line in both]
-            found.update(own[i] for i in common_lines([lines[i] for i in own], [line for line in other if line in both]))
+            common = common_lines([lines[i] for i in own], [line for line in other if line in both])
+            if len(common) < SAME_ARTICLE * max(len(lines), len(other)):
+                found.update(own[i] for i in common)
     return {i for i, pages in found.items() if pages >= SEVERAL}
 
 
@@ -157,8 +183,10 @@ def _without_template(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
             others = [other["lines"] for other in near if other is not None and other["host"] == page["host"]] if page["host"] else []
             shared = template_lines(page["lines"], others)
             left = "\n".join(line for i, line in enumerate(page["lines"]) if i not in shared)
-            ids, urls = zip(*page["pages"])
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array([left] * len(ids), pa.string())], names=["page_id", "url", "text"])
+            for start in range(0, len(page["pages"]), COPIES_AT_ONCE):
+                ids, urls = zip(*page["pages"][start : start + COPIES_AT_ONCE])
+                texts = pa.array([left] * len(ids), pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), texts], names=["page_id", "url", "text"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 # Write, DDL and privilege keywords that mark a reply as unsafe.
 UNSAFE_KEYWORDS = (
@@ -67,14 +67,12 @@ def first_error_line(col: Column, max_chars: int = 500) -> Column:
     )
 
 
-@pandas_udf(T.StringType())
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC form; ASCII texts pass through untouched."""
-    def one(v):
-        if v is None or v.isascii():
-            return v
-        return unicodedata.normalize("NFC", v)
-    return values.map(one, na_action="ignore")
+@arrow_udf(T.StringType())
+def nfc(values: pa.Array) -> pa.Array:
+    """Unicode NFC form, made once for each distinct text of an Arrow batch."""
+    coded = values.dictionary_encode()
+    forms = [unicodedata.normalize("NFC", text) for text in coded.dictionary.to_pylist()]
+    return pa.array(forms, pa.string()).take(coded.indices)
 
 
 def tidy_text(col: Column) -> Column:

@@ -36,6 +36,12 @@ def check_feed(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).withColumn("reason", _rule_broken())
 
 
+def batch_digests(feed: DataFrame) -> DataFrame:
+    """``batch_date`` and a ``digest`` of each batch that changes with its rows and their number, not with their order."""
+    row = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in FEED_COLUMNS]).cast("decimal(20,0)")
+    return feed.groupBy("batch_date").agg(F.concat_ws(":", F.count(F.lit(1)), F.sum(row)).alias("digest"))
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The accepted rows, with the types of the sales table."""
     return checked.where(F.col("reason").isNull()).select(

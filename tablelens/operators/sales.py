@@ -159,8 +159,10 @@ def region_totals_last_month(sales: DataFrame, as_of: dt.date = dt.date(2026, 3,
 def current_sales(sales: DataFrame) -> DataFrame:
     """The latest version (by ``ingested_at``) of every transaction id.
 
-    ``max_by`` over a struct is a hash aggregate with a map-side partial step, so
-    replayed loads and many versions of a hot id collapse before the shuffle.
+    Replayed loads and many versions of a hot id are combined before the shuffle.
+    Rows with text are aggregated in sorted order; finding the latest times by hash
+    and joining back costs as much. Select the needed columns first, as the others
+    are carried along.
     """
     cols = [c for c in sales.columns if c != "transaction_id"]
     latest = F.max_by(F.struct(*cols), F.col("ingested_at")).alias("v")
@@ -197,30 +199,12 @@ def sales_corrections(sales: DataFrame) -> DataFrame:
     )
 
 
-def key_dictionary(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of a text column with their canonical key.
-
-    The Unicode step runs in Python, so it is applied to the distinct values
-    (a dictionary far smaller than the rows), not to every row.
-    """
-    return (df.select(F.col(column).alias("raw")).where(F.col("raw").isNotNull()).distinct()
-            .select("raw", canonical_key(F.col("raw")).alias("key")))
-
-
-def with_key(df: DataFrame, column: str, key_name: str) -> DataFrame:
-    """``df`` plus the canonical key of ``column`` (NULL stays NULL), by a join on the raw text."""
-    keys = key_dictionary(df, column).withColumnRenamed("raw", column).withColumnRenamed("key", key_name)
-    return df.join(keys, column, "left")
-
-
 def normalize_sales_text(sales: DataFrame) -> DataFrame:
-    """Canonical product, region and email keys per stored version."""
-    rows = (sales.select("transaction_id", "ingested_at", "product", "region", "customer_email")
-            .dropDuplicates(["transaction_id", "ingested_at"]))
-    rows = with_key(rows, "product", "product_key")
-    rows = with_key(rows, "region", "region_key")
-    rows = with_key(rows, "customer_email", "email_key")
-    return rows.select("transaction_id", "ingested_at", "product_key", "region_key", "email_key")
+    """Canonical product, region and email keys per stored version, in one pass over the distinct rows."""
+    rows = sales.select("transaction_id", "ingested_at", "product", "region", "customer_email").distinct()
+    return rows.select(
+        "transaction_id", "ingested_at", canonical_key(F.col("product")).alias("product_key"),
+        canonical_key(F.col("region")).alias("region_key"), canonical_key(F.col("customer_email")).alias("email_key"))
 
 
 def clean_product_revenue(current: DataFrame) -> DataFrame:
@@ -228,8 +212,7 @@ def clean_product_revenue(current: DataFrame) -> DataFrame:
 
     Rows are first aggregated per stored product text (a partial aggregate,
     no Python), then the few distinct texts get their canonical key and are
-    re-aggregated per key. The share divides by the grand total of the small
-    per-key result, taken as a scalar subquery instead of a join.
+    re-aggregated per key. The share divides by the grand total over these few rows.
     """
     per_raw = current.groupBy(F.col("product").alias("raw")).agg(
         F.count(F.lit(1)).alias("sales"),
@@ -242,7 +225,7 @@ def clean_product_revenue(current: DataFrame) -> DataFrame:
         F.sum("sales").cast("long").alias("sales"),
         F.when(F.sum("revenue_rows") > 0, _rounded_sum("revenue")).alias("total_revenue"),
         F.sum("quantity").cast("long").alias("total_quantity"))
-    grand = per_key.select(F.sum("total_revenue")).scalar()
+    grand = F.sum("total_revenue").over(Window.partitionBy())
     share = round_half_up(F.try_divide(F.col("total_revenue"), F.col("grand")), 4)
     return (per_key.withColumn("grand", grand)
             .select("product_key", "sales", "total_revenue", "total_quantity", share.alias("share")))

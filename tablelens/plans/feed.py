@@ -1,35 +1,53 @@
 """Loading the incoming sales feed: validate, stage, quarantine, merge.
 
-All feed rows are kept in one staged table with the reason of their rejection,
-partitioned by batch date. Staging replaces the batches that it is given and
-no others, so a rerun adds nothing, earlier batches stay, and a corrected batch
-leaves none of its old rows behind.
+All feed rows are kept in one staged table with the reason of their rejection.
+Each staging adds one load with the batches that are new or have changed, and a
+batch is read from the newest load that has it. So a rerun adds nothing, earlier
+batches stay, a corrected batch leaves none of its old rows behind, and a stop
+midway changes nothing for readers.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelens.operators import checks, sales
 from tablelens.operators import feed as feed_ops
 from tablelens.sources.tables import checkpointed, data_set_dir, read_table
-from tablelens.sources.versions import replace_table
+from tablelens.sources.versions import replace_table, whole_versions
+
+
+def _staged_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """All loads of the staged table at ``path``, reduced to the newest of each batch; None before the first load."""
+    folders = list(whole_versions(spark, path))
+    if not folders:
+        return None
+    loads = spark.read.option("basePath", path).parquet(*folders).withColumnRenamed("version", "load")
+    if len(folders) == 1:
+        return loads
+    newest = loads.groupBy("batch_date").agg(F.max("load").alias("load"))
+    return loads.join(newest, ["batch_date", "load"], "left_semi")
 
 
 def stage_batches(feed: DataFrame, path: str) -> DataFrame:
     """Check the rows of ``feed`` and replace its batches in the staged table at ``path``; returns that table.
 
-    A large batch is split over several tasks and files, small ones share a task.
+    Batches that are staged already with the same rows are passed over.
     """
-    checked = feed_ops.check_feed(feed)
-    (checked.hint("rebalance", "batch_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path))
-    return feed.sparkSession.read.schema(checked.schema).parquet(path)
+    spark = feed.sparkSession
+    given, staged = feed_ops.batch_digests(feed), _staged_batches(spark, path)
+    if staged is not None:
+        given = checkpointed(given.join(staged.select("batch_date", "digest").distinct(), ["batch_date", "digest"], "left_anti"))
+    if staged is None or not given.isEmpty():
+        replace_table(feed_ops.check_feed(feed).join(given, "batch_date"), path)
+        staged = _staged_batches(spark, path)
+    return staged.drop("load", "digest")
 
 
 def stage_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged table of a data set after staging its feed."""
-    return stage_batches(read_table(spark, data_dir, "sales_feed"), data_set_dir(spark, data_dir, "feed", "staged"))
+    return stage_batches(read_table(spark, data_dir, "sales_feed"), data_set_dir(spark, data_dir, "feed", "loads"))
 
 
 def ingest_sales_feed(spark, data_dir):

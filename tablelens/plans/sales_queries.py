@@ -24,7 +24,8 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_accounts(spark, data_dir):
-    return sales.customer_accounts(sales.current_sales(_sales(spark, data_dir)))
+    needed = _sales(spark, data_dir).select("transaction_id", "ingested_at", "order_date", "customer_email", "revenue")
+    return sales.customer_accounts(sales.current_sales(needed))
 
 
 def total_revenue(spark, data_dir):
@@ -111,7 +112,8 @@ def normalize_sales_text(spark, data_dir):
 
 
 def clean_product_revenue(spark, data_dir):
-    return sales.clean_product_revenue(sales.current_sales(_sales(spark, data_dir)))
+    needed = _sales(spark, data_dir).select("transaction_id", "ingested_at", "product", "revenue", "quantity")
+    return sales.clean_product_revenue(sales.current_sales(needed))
 
 
 def revenue_quantiles_approx(spark, data_dir):

@@ -10,6 +10,8 @@ owns the storage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.sources.tables import folder_names, new_run_token, path_exists
@@ -22,10 +24,15 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in folder_names(spark, path) if name.startswith(PREFIX))
 
 
+def whole_versions(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders of the versions of the table at ``path`` that count, newest first."""
+    folders = (f"{path}/{name}" for name in reversed(_versions(spark, path)))
+    return (folder for folder in folders if path_exists(spark, folder + "/_SUCCESS"))
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest whole version of the table at ``path``, or None."""
-    whole = (f"{path}/{name}" for name in reversed(_versions(spark, path)))
-    return next((folder for folder in whole if path_exists(spark, folder + "/_SUCCESS")), None)
+    return next(whole_versions(spark, path), None)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:

@@ -123,6 +123,17 @@ def test_staging_keeps_other_batches_and_replaces_corrected_ones(spark, tmp_path
     staged = feed.stage_batches(spark.createDataFrame(corrected, schema), path)
     assert sorted(r.transaction_id for r in feed_ops.accepted(staged).collect()) == [1, 2, 3]
     assert feed_ops.rejected(staged).count() == 0
+    # Only loads with something new were written, and one that was stopped before its end is not read.
+    loads = sorted((tmp_path / "staged").iterdir())
+    assert len(loads) == 3
+    (loads[-1] / "_SUCCESS").rename(tmp_path / "mark")
+    staged = feed.stage_batches(spark.createDataFrame(second, schema), path)
+    assert [r.transaction_id for r in feed_ops.rejected(staged).collect()] == [2]
+    # One more copy of a row is a change, another order of the rows is none.
+    for rows, copies in ((second * 2, 2), ([first[1], first[0]], 2)):
+        staged = feed.stage_batches(spark.createDataFrame(rows, schema), path)
+        assert staged.where("transaction_id = 3").first().copies == copies
+    assert len(list((tmp_path / "staged").iterdir())) == 4
 
 
 def test_gate_stops_the_merge_before_it_writes(spark, data_root):

@@ -3,7 +3,8 @@
 A linear-chain conditional random field scores each line by its own features and
 each step from one line to the next. Viterbi decoding picks the best labels for
 the whole document, and the share of its words that lies in content lines
-decides whether the document stays.
+decides whether the document stays. Only documents come with labels; those of
+their lines are found while the field is fitted.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -59,11 +61,9 @@ class LineModel:
     weights: np.ndarray
     steps: np.ndarray
 
-    def content_share(self, lines: list[tuple[int, list[float]]]) -> float:
-        """The share of words in lines that the best sequence of labels calls content; 0 without lines."""
-        if not lines:
-            return 0.0
-        scores = (np.array([features for _, features in lines]) @ self.weights).tolist()
+    def best_labels(self, features: np.ndarray) -> list[int]:
+        """The best sequence of labels for lines with these features, one row a line."""
+        scores = (features @ self.weights).tolist()
         (stay0, to1), (to0, stay1) = self.steps.tolist()
         best0, best1 = scores[0]
         back = []
@@ -74,28 +74,31 @@ class LineModel:
                 own0 + (best0 + stay0 if from0 else best1 + to0),
                 own1 + (best0 + to1 if from1 else best1 + stay1),
             )
-        label = CONTENT if best1 > best0 else BOILERPLATE
-        content = 0
-        for at in range(len(lines) - 1, -1, -1):
-            content += lines[at][0] * label
-            if at:
-                label = back[at - 1][label]
-        return content / sum(n for n, _ in lines)
+        labels = [CONTENT if best1 > best0 else BOILERPLATE]
+        for step in reversed(back):
+            labels.append(step[labels[-1]])
+        return labels[::-1]
+
+    def content_share(self, lines: list[tuple[int, list[float]]]) -> float:
+        """The share of words in lines that the best sequence of labels calls content; 0 without lines."""
+        if not lines:
+            return 0.0
+        labels = self.best_labels(np.array([features for _, features in lines]))
+        return sum(n * label for (n, _), label in zip(lines, labels)) / sum(n for n, _ in lines)
 
 
-def fit(documents: list[np.ndarray], labels: list[int], rounds: int = 200, rate: float = 0.1, decay: float = 1e-3) -> LineModel:
-    """Maximise the conditional likelihood of line labels, each line taking its document's label.
+def fit(sequences: list[tuple[np.ndarray, np.ndarray]], rounds: int = 200, rate: float = 0.1, decay: float = 1e-3) -> LineModel:
+    """Maximise the conditional likelihood of line labels.
 
-    ``documents`` holds one matrix of line features for each document. The gradient comes from the
-    forward and backward sums, for all documents at once; steps follow the Adam rule.
+    ``sequences`` holds a matrix of line features and the labels of these lines, for each. The gradient comes
+    from the forward and backward sums, for all sequences at once; steps follow the Adam rule.
     """
-    n, longest, width = len(documents), max(map(len, documents)), len(FEATURES)
-    x, real = np.zeros((n, longest, width)), np.zeros((n, longest), bool)
-    for i, lines in enumerate(documents):
-        x[i, : len(lines)], real[i, : len(lines)] = lines, True
-    truth = np.eye(2)[np.array(labels)][:, None, :] * real[..., None]
+    n, longest, width = len(sequences), max(len(lines) for lines, _ in sequences), len(FEATURES)
+    x, real, truth = np.zeros((n, longest, width)), np.zeros((n, longest), bool), np.zeros((n, longest, 2))
+    for i, (lines, labels) in enumerate(sequences):
+        x[i, : len(lines)], real[i, : len(lines)], truth[i, : len(lines)] = lines, True, np.eye(2)[labels]
     pairs = real[:, 1:] & real[:, :-1]
-    seen_steps = np.diag([pairs[np.array(labels) == k].sum() for k in (0, 1)]).astype(float)
+    seen_steps = np.einsum("ntj,ntk->jk", truth[:, :-1], truth[:, 1:])
     weights = np.zeros(width * 2 + 4)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for turn in range(1, rounds + 1):
@@ -121,6 +124,42 @@ def fit(documents: list[np.ndarray], labels: list[int], rounds: int = 200, rate:
     return LineModel(weights[:-4].reshape(width, 2), weights[-4:].reshape(2, 2))
 
 
+def mixed_sequences(good: list[tuple], bad: list[tuple]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The sequences of lines, every other good one joined with a bad one, so that steps between the labels are seen.
+
+    Each is a matrix of features and the labels. Where two are joined, no line is the first or the last.
+    """
+    sequences = good[1::2] + bad[1::2]
+    ends = [FEATURES.index("first line"), FEATURES.index("last line")]
+    for at, pair in enumerate(zip_longest(good[::2], bad[::2])):
+        parts = [part for part in (pair if at % 2 else pair[::-1]) if part is not None]
+        features, labels = (np.concatenate(each) for each in zip(*parts))
+        if len(parts) == 2:
+            seam = len(parts[0][0])
+            features[seam - 1 : seam + 1, ends] = 0.0
+        sequences.append((features, labels))
+    return sequences
+
+
+def fit_hidden(documents: list[tuple[np.ndarray, int]], passes: int = 2) -> LineModel:
+    """Fit on documents whose lines have no labels of their own, only the document has.
+
+    At first each line takes its document's label. In each further pass, lines take the labels that the model
+    gives them by their own features, without their neighbours, as long as most lines of the document keep the
+    document's label. It ends when no label changes.
+    """
+    labels = [np.full(len(features), quality) for features, quality in documents]
+    for _ in range(passes):
+        kinds = [[(features, own) for (features, quality), own in zip(documents, labels) if quality == kind] for kind in (CONTENT, BOILERPLATE)]
+        model = fit(mixed_sequences(*kinds))
+        found = [(features @ model.weights).argmax(1) for features, _ in documents]
+        found = [new if 2 * (new == quality).sum() > len(new) else old for new, old, (_, quality) in zip(found, labels, documents)]
+        if all(map(np.array_equal, found, labels)):
+            break
+        labels = found
+    return model
+
+
 def train(docs: DataFrame, labels: DataFrame, per_label: int = 1500, stretch: int = 60) -> LineModel | None:
     """Fit the line model on at most ``per_label`` labelled documents of each quality.
 
@@ -144,7 +183,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 1500, stretch: in
         return None
     size = stretch * len(FEATURES)
     parts = [(row.features[at : at + size], row.quality) for row in rows for at in range(0, len(row.features), size)]
-    return fit([np.array(features).reshape(-1, len(FEATURES)) for features, _ in parts], [quality for _, quality in parts])
+    return fit_hidden([(np.array(features).reshape(-1, len(FEATURES)), quality) for features, quality in parts])
 
 
 def repeated_window_words(words: list, size: int = 3) -> int:

@@ -13,7 +13,7 @@ from tablelens.functions.cells import plain_number
 from tablelens.operators import assistant, evaluate
 from tablelens.operators.numbering import number_rows
 from tablelens.plans import evaluation, live_evaluation, sqllog
-from tablelens.sources.tables import read_table
+from tablelens.sources.tables import data_set_dir, read_table
 
 
 def rows_of_texts(spark, data_dir, texts):
@@ -73,6 +73,22 @@ def test_model_that_knows_the_reference_is_right(spark, small_dir):
     assert live_evaluation.evaluate_live_model(spark, small_dir, ask, dt.datetime(2031, 1, 1)).count() == len(rows)
     (summary,) = logged(spark, small_dir, "2031-01-01")
     assert summary.correct == summary.total_questions == len(rows) and summary.accuracy == 1.0
+    # Questions with the same results share one copy of them.
+    results = spark.read.parquet(data_set_dir(spark, small_dir, "evaluations", "live", "2031-01-01T000000.000000") + "/results")
+    texts = sqllog.valid_questions(spark, small_dir).select(assistant.guarded_sql_text(F.col("reference_sql")), "n_compare", "tolerance").distinct().count()
+    assert results.select("question_id").distinct().count() <= texts < len(rows)
+
+
+def test_questions_share_a_comparison_only_if_all_of_it_is_the_same(spark):
+    sides = "question_id string, rows_dir string, run_sql string, success boolean"
+    ids = [f"q{i}" for i in range(1, 9)]
+    sql = {"q3": "SELECT 2", "q8": "SELECT 1 WHERE false"}
+    answers = spark.createDataFrame([(q, "a", sql.get(q, "SELECT 1"), q != "q6") for q in ids], sides)
+    references = spark.createDataFrame([(q, "r", "SELECT 1", q != "q7") for q in ids], sides)
+    questions = spark.createDataFrame([(q, 2 if q == "q4" else 1, 0.5 if q == "q5" else 0.0) for q in ids], "question_id string, n_compare int, tolerance double")
+    rows = spark.createDataFrame([("a", "SELECT 1"), ("a", "SELECT 2"), ("r", "SELECT 1")], "rows_dir string, run_sql string")
+    got = {r.question_id: (r.compared_as, r.as_many_rows) for r in live_evaluation.shared_comparisons(answers, references, questions, rows).collect()}
+    assert got == {"q1": ("q1", True), "q2": ("q1", True), "q3": ("q3", True), "q4": ("q4", True), "q5": ("q5", True), "q8": ("q8", False)}
 
 
 def test_replayed_run_repairs_within_three_attempts(spark, small_dir):

@@ -235,17 +235,18 @@ def customer_accounts(current: DataFrame) -> DataFrame:
     """Purchases, revenue and email spellings of every customer account.
 
     An account is the canonical key of ``customer_email``; rows without one are
-    left out. Rows are first summed per stored email and day, so that an account
-    with very many sales is combined before any shuffle by account, and the
-    Unicode step reads those sums only.
+    left out. Rows are first combined per stored email, with the set of its order
+    days, so that an account with very many sales is combined before any shuffle
+    by account, and the Unicode step reads each stored email once.
     """
-    daily = current.where(F.col("customer_email").isNotNull()).groupBy("customer_email", "order_date").agg(
-        F.count(F.lit(1)).alias("sales"), money_sum("revenue").alias("revenue"))
-    keyed = daily.withColumn("email_key", canonical_key(F.col("customer_email"))).where(F.col("email_key").isNotNull())
-    return keyed.groupBy("email_key").agg(
-        F.count_distinct("customer_email").alias("spellings"),
+    emails = current.where(F.col("customer_email").isNotNull()).groupBy("customer_email").agg(
+        F.count(F.lit(1)).alias("sales"), money_sum("revenue").alias("revenue"), F.collect_set("order_date").alias("days"))
+    keyed = emails.withColumn("email_key", canonical_key(F.col("customer_email"))).where(F.col("email_key").isNotNull())
+    accounts = keyed.groupBy("email_key").agg(
+        F.count(F.lit(1)).alias("spellings"),
         F.sum("sales").cast("long").alias("sales"),
-        F.count_distinct("order_date").alias("order_days"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+        F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
         _rounded_sum("revenue").alias("total_revenue"))
+    return accounts.select(
+        "email_key", "spellings", "sales", F.size("days").cast("long").alias("order_days"),
+        F.array_min("days").alias("first_order_date"), F.array_max("days").alias("last_order_date"), "total_revenue")

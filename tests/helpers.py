@@ -1,5 +1,7 @@
 """Comparison helpers for tests: DuckDB over the same Parquet tables."""
 
+import contextlib
+import io
 import math
 import os
 
@@ -45,3 +47,10 @@ def same_rows(got, want, tol=0.0):
             elif x != y:
                 return False
     return True
+
+
+def plan_text(df):
+    """The plan of a query as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()

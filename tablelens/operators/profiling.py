@@ -3,16 +3,16 @@
 Counts, NULLs and numeric statistics of every column are aggregate
 expressions of one ``agg`` over one scan; the one wide result row is turned
 into one row per column with ``inline`` on the Spark side. Exact distinct
-counts unpivot each row into narrow ``(column, value key)`` pairs, remove
-repeats map-side (so a hot value is combined per partition) and count the
-distinct keys per column after one shuffle, the NULL group included. This
-avoids the ``Expand`` Spark uses for several ``count(DISTINCT ...)`` in one
-aggregate, which copies every row once per column with all columns attached.
+counts read one column at a time, remove repeats map-side (so a hot value is
+combined per partition) and count the distinct values after one shuffle, the
+NULL group included. A task then holds bare values of a single column. Several
+``count(DISTINCT ...)`` in one aggregate would copy every row once per column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,56 +92,34 @@ def _wide_profile(df: DataFrame, fields: Sequence[T.StructField], approx: bool)
     return df.agg(*aggs)
 
 
-def distinct_key(name: str, dtype: T.DataType) -> Column:
-    """``struct(l, d, s)``: equal for two values of the column exactly when the values are equal.
+def distinct_value(name: str, dtype: T.DataType) -> Column:
+    """A value that can be grouped: equal for two values of the column exactly when these are equal.
 
-    Whole numbers, dates, times and booleans go to the long slot, floats to the
-    double slot (grouping treats -0.0 and 0.0, and all NaNs, as one value),
-    everything else to the text slot: nested values as JSON with NULL fields
-    kept, binary as hex. Only one slot is set, so no value is cast to text
-    unless it has no exact numeric form.
+    Nested values become JSON with NULL fields kept. Grouping treats -0.0 and 0.0, and all NaNs, as one value.
     """
     c = quoted(name)
-    long_v, double_v, text_v = F.lit(None).cast("long"), F.lit(None).cast("double"), F.lit(None).cast("string")
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        long_v = c.cast("long")
-    elif isinstance(dtype, T.BooleanType):
-        long_v = c.cast("int").cast("long")
-    elif isinstance(dtype, T.DateType):
-        long_v = F.unix_date(c).cast("long")
-    elif isinstance(dtype, T.TimestampType):
-        long_v = F.unix_micros(c)
-    elif isinstance(dtype, T.TimestampNTZType):
-        long_v = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
-    elif isinstance(dtype, (T.FloatType, T.DoubleType)):
-        double_v = c.cast("double")
-    elif isinstance(dtype, T.BinaryType):
-        text_v = F.hex(c)
-    elif isinstance(dtype, T.MapType):
-        text_v = F.to_json(F.array_sort(F.map_entries(c)), {"ignoreNullFields": "false"})
-    elif isinstance(dtype, (T.ArrayType, T.StructType)):
-        text_v = F.to_json(c, {"ignoreNullFields": "false"})
-    elif isinstance(dtype, T.VariantType):
-        text_v = F.to_json(c)
-    else:
-        text_v = c.cast("string")
-    return F.struct(long_v.alias("l"), double_v.alias("d"), text_v.alias("s"))
+    if isinstance(dtype, T.MapType):
+        return F.to_json(F.array_sort(F.map_entries(c)), {"ignoreNullFields": "false"})
+    if isinstance(dtype, (T.ArrayType, T.StructType)):
+        return F.to_json(c, {"ignoreNullFields": "false"})
+    if isinstance(dtype, T.VariantType):
+        return F.to_json(c)
+    if isinstance(dtype, (*NUMERIC_TYPES, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BinaryType)):
+        return c
+    return c.cast("string")
 
 
 def distinct_counts(df: DataFrame, fields: Sequence[T.StructField] | None = None) -> DataFrame:
     """``ordinal, distinct_count`` per column: distinct values, a present NULL counting as one.
 
-    Every row is unpivoted into narrow ``(ordinal, key)`` pairs, repeats are
-    removed map-side per partition, and one shuffle brings each column's
-    distinct keys together to be counted. A hot value is combined before the
-    shuffle; the shuffle carries two columns, not the whole row.
+    Each column is read and counted by itself, so that a task holds the values of one column only. Repeats are
+    removed map-side, which combines a hot value before the shuffle.
     """
     fields = list(df.schema.fields if fields is None else fields)
-    pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).cast("int").alias("ordinal"), distinct_key(f.name, f.dataType).alias("v"))
-        for i, f in enumerate(fields)])))
-    return (pairs.distinct()
-            .groupBy("ordinal").agg(F.count(F.lit(1)).cast("long").alias("distinct_count")))
+    return reduce(DataFrame.union, [
+        df.select(distinct_value(f.name, f.dataType).alias("v")).distinct()
+        .agg(F.lit(i + 1).cast("int").alias("ordinal"), F.count(F.lit(1)).cast("long").alias("distinct_count"))
+        for i, f in enumerate(fields)])
 
 
 def _profile_structs(table_name: str, fields: Sequence[T.StructField], approx: bool) -> list[Column]:
@@ -274,10 +252,9 @@ def profile_history(df: DataFrame, loaded_column: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), *[F.count_if(quoted(f.name).isNull()).alias(f"nc{i}") for i, f in enumerate(fields)])
     loads = counted.select("month", "rows", F.inline(F.array(*[
         F.struct(F.lit(i).alias("ordinal"), F.lit(f.name).alias("column_name"), F.col(f"nc{i}").alias("nulls")) for i, f in enumerate(fields)])))
-    values = df.select(month, F.inline(F.array(*[
-        F.struct(F.lit(i).alias("ordinal"), distinct_key(f.name, f.dataType).alias("v")) for i, f in enumerate(fields)])))
-    new = (values.groupBy("ordinal", "v").agg(F.min("month").alias("month"))
-           .groupBy("ordinal", "month").agg(F.count(F.lit(1)).alias("new_values")))
+    new = reduce(DataFrame.union, [
+        df.select(month, distinct_value(f.name, f.dataType).alias("v")).groupBy("v").agg(F.min("month").alias("month"))
+        .groupBy("month").agg(F.lit(i).alias("ordinal"), F.count(F.lit(1)).alias("new_values")) for i, f in enumerate(fields)])
     so_far = Window.partitionBy("ordinal").orderBy("month")
     total = lambda name: F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast("long")
     return (loads.join(new, ["ordinal", "month"], "left")

@@ -6,8 +6,9 @@ import unicodedata
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from helpers import duck
+from helpers import duck, plan_text
 from tablelens.plans import evaluation, feed, quality, sales_queries
 from tablelens.sources.tables import PROJECT_TABLES
 
@@ -109,3 +110,19 @@ def test_money_is_summed_without_drift(spark):
     assert sales.total_revenue(cents).first()[0] == 1000.0
     # Amounts that decimals cannot hold are still summed.
     assert sales.total_revenue(spark.createDataFrame([(1e20,), (1.0,)], "revenue double")).first()[0] == 1e20
+
+
+def test_account_counts_days_and_spellings_without_copying_rows(spark):
+    from tablelens.operators import sales
+    # Addresses are made up for the test.
+    rows = [("a@x.example", "2026-01-01", 1.0), ("A@x.example", "2026-01-01", 2.0), ("A@x.example", "2026-01-03", None),
+            ("b@x.example", None, None), (None, "2026-01-01", 5.0)]
+    current = spark.createDataFrame(rows, "customer_email string, order_date string, revenue double").withColumn("order_date", F.col("order_date").cast("date"))
+    accounts = sales.customer_accounts(current)
+    first, last = dt.date(2026, 1, 1), dt.date(2026, 1, 3)
+    assert sorted(tuple(r) for r in accounts.collect()) == [("a@x.example", 2, 3, 2, first, last, 3.0), ("b@x.example", 1, 1, 0, None, None, None)]
+    assert "Expand" not in plan_text(accounts)
+
+
+def test_distinct_values_are_counted_one_column_at_a_time(spark, small_dir):
+    assert "ReadSchema: struct<customer_email:string>" in plan_text(quality.profile_table(spark, small_dir))

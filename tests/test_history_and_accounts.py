@@ -126,3 +126,4 @@ def test_account_counts_days_and_spellings_without_copying_rows(spark):
 
 def test_distinct_values_are_counted_one_column_at_a_time(spark, small_dir):
     assert "ReadSchema: struct<customer_email:string>" in plan_text(quality.profile_table(spark, small_dir))
+    assert "ReadSchema: struct<customer_email:string,ingested_at:timestamp>" in plan_text(quality.profile_history(spark, small_dir))

@@ -9,7 +9,7 @@ from tablelens.functions.cells import plain_cell
 from tablelens.operators import assistant, compare, sqltext
 from tablelens.operators.numbering import number_rows
 from tablelens.sources import questions as qs
-from tablelens.sources.tables import data_set_dir, job_dir, new_run_token, read_table, register_views
+from tablelens.sources.tables import data_set_dir, job_dir, new_run_token, read_table, register_views, write_and_reload
 
 SALES = "sales_transactions"
 
@@ -74,9 +74,11 @@ def guarded_session(spark: SparkSession, data_dir: str) -> SparkSession:
     """A session for SQL texts from outside: it has a view of the sales table, takes no file as a table, and its times are UTC.
 
     Shuffle files are removed as soon as a query has ended, so that many texts need no more disk than those under way.
+    Queries that are united in one job keep tasks of their own, so that no task holds the groups of several of them.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    session.conf.set("spark.sql.unionOutputPartitioning", "false")
     session.conf.set("spark.sql.runSQLOnFiles", "false")
     session.conf.set("spark.sql.session.timeZone", "UTC")
     register_views(session, data_dir, [SALES])
@@ -100,7 +102,8 @@ def guarded_query_rows(spark: SparkSession, data_dir: str, queries: DataFrame |
 
 def run_guarded_query(spark, data_dir, max_rows: int = 200):
     """Each valid question's reference SQL, checked read-only and run capped; distinct texts run once each."""
-    q = valid_questions(spark, data_dir).select(
-        "question_id", assistant.guarded_sql_text(F.col("reference_sql")).alias("sql"))
-    runs, rows = assistant.run_guarded_queries(guarded_session(spark, data_dir), q, job_dir(spark, "guarded", new_run_token()), max_rows)
+    run_dir = job_dir(spark, "guarded", new_run_token())
+    q = write_and_reload(valid_questions(spark, data_dir).select(
+        "question_id", assistant.guarded_sql_text(F.col("reference_sql")).alias("sql")), f"{run_dir}/questions")
+    runs, rows = assistant.run_guarded_queries(guarded_session(spark, data_dir), q, run_dir, max_rows)
     return q.join(assistant.run_summary(runs, rows), "sql", "left").select("question_id", "status", "row_count")

@@ -53,6 +53,12 @@ def test_only_one_readable_query_is_accepted(spark, small_dir, tmp_path):
     assert {r.sql: r.status for r in runs.collect()} == {**dict.fromkeys(good, "ok"), **bad}
 
 
+def test_united_queries_keep_their_own_tasks(spark, small_dir):
+    session = sqllog.guarded_session(spark, small_dir)
+    counts = [session.sql(f"SELECT COUNT(*) FROM range({n})") for n in (3, 4)]
+    assert counts[0].union(counts[1]).rdd.getNumPartitions() == 2
+
+
 def test_rows_are_numbered_across_partitions_in_each_group(spark):
     places = [(p // 2, (p << 33) + i, p * 100 + i) for p in range(5) for i in range(4)]
     rows = spark.createDataFrame(places, "g int, at long, value int")

@@ -108,6 +108,18 @@ def test_guarded_run_evaluates_every_column_and_keeps_order(spark, tmp_path):
     assert got["SELECT 1 WHERE false"] == ("ok", 0, "[]")
 
 
+def test_texts_that_differ_in_white_space_share_a_run(spark, tmp_path):
+    alike = ["SELECT uuid() AS u, 'a  b' AS t", "SELECT  uuid() AS u,\n\t'a  b' AS t"]
+    apart = {"SELECT 'a b' AS t": '[{"t":"a b"}]', "SELECT 'a  b' AS t": '[{"t":"a  b"}]', "SELECT 1 -- one\n + 1 AS n": '[{"n":2}]',
+             "SELECT 1 AS n -- one\n": '[{"n":1}]', "SELECT 'it\\'s  ' AS t": '[{"t":"it\'s  "}]', "SELECT 'it\\'s ' AS t": '[{"t":"it\'s "}]'}
+    broken = ["SELECT 1/0 AS n", "SELECT 1/0  AS n"]
+    got = run_all(spark.createDataFrame([(t,) for t in (*alike, *apart, *broken, None)], "sql string"), tmp_path)
+    assert got[alike[0]] == got[alike[1]] and got[alike[0]][1] == 1  # each run makes a new uuid
+    assert {t: got[t][2] for t in apart} == apart
+    assert got[broken[0]] == got[broken[1]] == ("failed", None, None)
+    assert got[None] == ("rejected", None, None) and len(got) == 11
+
+
 def test_model_calls_are_spread_over_tasks(spark):
     prompts = spark.range(40).repartition(1).selectExpr("cast(id as string) AS prompt")
 

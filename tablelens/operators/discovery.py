Hold the values of one column at a time in related_columns

Symptom: related_columns spills to disk while it removes repeated values and gathers the columns that hold each value.
Evidence: Over 4 million sales rows with 1.5 GB of memory for six tasks, 4,308 MB spilled: 1,674 MB where one hash table held the values of all columns of a table, and 2,628 MB where sets of column names were sorted.
Fix: Each column is read by itself, so a task holds the values of one column. Every column has a flag, and one aggregate joins the flags of a value's columns, which needs no sort and one shuffle instead of two.
Effect: at 1 GB of input CPU 1334 -> 645 s, shuffle 2.64 -> 1.37 GB, spill 3.18 -> 0.00 GB, read 0.94 -> 1.05 GB, longest task 49 -> 10 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 6743 -> 2890 s, shuffle 16.35 -> 8.39 GB, spill 6.37 -> 0.00 GB, read 5.64 -> 6.27 GB, longest task 55 -> 14 s, peak JVM execution memory of a task 839 -> 436 MB; with hot keys, at 1 GB of input CPU 1369 -> 727 s, shuffle 2.61 -> 1.34 GB, spill 2.48 -> 0.00 GB, read 0.93 -> 1.04 GB, longest task 51 -> 12 s, peak JVM execution memory of a task 705 -> 470 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,8 @@ from tablelens.operators.profiling import is_numeric, quoted
 from tablelens.sources.tables import checkpointed
 
 DIMENSIONS = ("product_key", "region_key", "order_month")
+#: Flags in one whole number of 64 bits, its sign left out.
+FLAGS = 63
 
 
 def _matching(left: DataFrame, right: DataFrame, names: tuple[str, ...], how: str) -> DataFrame:
@@ -77,17 +80,23 @@ def _comparable(column: Column, dtype: T.DataType) -> Column | None:
 def related_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Pairs of columns of different tables that share values, with their similarity (shared over all distinct values).
 
-    Each table is read once. Repeats are removed before anything is shuffled, and a value meets itself only once for
-    each column that has it, so a frequent value costs no more than a rare one.
+    Each column is read by itself, so that a task holds the values of one column only, and repeats are removed before
+    anything is shuffled. Every column has a flag, and one aggregate joins the flags of the columns that hold a value:
+    a set of names for each value would have to be sorted. So a frequent value costs no more than a rare one.
     """
-    found = None
-    for name, table in tables.items():
-        values = [(field.name, _comparable(quoted(field.name), field.dataType)) for field in table.schema.fields]
-        cells = F.array(*[F.struct(F.lit(column).alias("column_name"), value.alias("value")) for column, value in values if value is not None])
-        rows = table.select(F.lit(name).alias("table_name"), F.inline(cells)).where(F.col("value").isNotNull()).distinct()
-        found = rows if found is None else found.unionByName(rows)
-    holders = checkpointed(found.groupBy("value").agg(F.array_sort(F.collect_set(F.struct("table_name", "column_name"))).alias("columns"))
-                           .groupBy("columns").agg(F.count(F.lit(1)).alias("n")))
+    fields = [(name, field) for name in sorted(tables) for field in sorted(tables[name].schema.fields, key=lambda field: field.name)]
+    columns = [(name, field.name, value) for name, field in fields if (value := _comparable(quoted(field.name), field.dataType)) is not None]
+    words = [f"held_{first}" for first in range(0, len(columns), FLAGS)]
+    flag = lambda at, k: F.lit(1 << at % FLAGS if at // FLAGS == k else 0).cast("long")
+    found = reduce(DataFrame.union, [
+        tables[name].select(value.alias("value"), *[flag(at, k).alias(word) for k, word in enumerate(words)])
+        for at, (name, _, value) in enumerate(columns)])
+    sets = (found.where(F.col("value").isNotNull()).groupBy("value").agg(*[F.bit_or(word).alias(word) for word in words])
+            .groupBy(*words).agg(F.count(F.lit(1)).alias("n")))
+    holds = lambda at: F.col(words[at // FLAGS]).bitwiseAND(flag(at, at // FLAGS)) != 0
+    holders = checkpointed(sets.select(F.array_compact(F.array(*[
+        F.when(holds(at), F.struct(F.lit(name).alias("table_name"), F.lit(column).alias("column_name")))
+        for at, (name, column, _) in enumerate(columns)])).alias("columns"), "n"))
     sizes = holders.select(F.explode("columns").alias("c"), "n").groupBy("c").agg(F.sum("n").alias("size"))
     left = holders.select(F.posexplode("columns").alias("at", "left"), "columns", "n")
     pairs = left.select("left", F.explode(F.slice("columns", F.col("at") + 2, F.size("columns"))).alias("right"), "n").where("left.table_name <> right.table_name")

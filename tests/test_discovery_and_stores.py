@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import plan_text
 from tablelens.functions.text import canonical_key
 from tablelens.operators import discovery, sales
 from tablelens.plans import answering, feed, quality
@@ -225,6 +226,25 @@ def test_related_columns_match_sets_of_values(spark, data_root):
     assert {tuple(r)[:4]: tuple(r)[4:] for r in quality.related_columns(spark, f"{data_root}/odd", names).collect()} == want
 
 
+def test_related_columns_hold_whole_numbers_for_each_value(spark, monkeypatch):
+    """No set of names is gathered for a value, which Spark would sort, and each column is read by itself."""
+    plans = []
+    monkeypatch.setattr(discovery, "checkpointed", lambda df: plans.append(plan_text(df)) or df)
+    tables = {name: spark.range(9).selectExpr("id", "string(id) AS text") for name in ("a", "b")}
+    assert len(discovery.related_columns(tables).collect()) == 2
+    assert "ObjectHashAggregate" not in plans[0] and "Generate" not in plans[0]
+
+
+def test_related_columns_of_wide_tables(spark):
+    """More columns than one whole number has flags for, with NULLs, NaN, repeated and empty rows."""
+    numbers = range(0, 130, 2)
+    wide = spark.createDataFrame([tuple(n + i for n in numbers) for i in (0, 1, 0)] + [(None,) * 65], ",".join(f"c{i:02} int" for i in range(65))).coalesce(1)
+    other = spark.createDataFrame([(3.0, "3"), (128.0, ""), (128.0, None), (float("nan"), None), (None, "")], "x double, t string")
+    tables = {"wide": wide, "other": other, "empty": other.limit(0)}
+    got = {tuple(r) for r in discovery.related_columns(tables).collect()}
+    assert got == {("other", "x", "wide", "c01", 2, 2, 1, 1 / 3), ("other", "x", "wide", "c64", 2, 2, 1, 1 / 3)}
+
+
 def test_late_loads_count_from_the_day_in_utc(spark, small_dir):
     want = sorted(map(str, quality.late_arrivals(spark, small_dir).collect()))
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

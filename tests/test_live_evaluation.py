@@ -30,6 +30,13 @@ def test_large_sorted_result_is_numbered_in_order(spark, small_dir):
     assert [(i, c[0]) for i, c in rows] == [(i, str(199999 - i)) for i in range(200000)]
 
 
+def test_texts_that_differ_in_white_space_get_the_rows_of_one_run(spark, small_dir):
+    texts = ["SELECT id, uuid() AS u FROM range(0, 60, 1, 3) ORDER BY id DESC", "SELECT id,  uuid() AS u\nFROM range(0, 60, 1, 3) ORDER BY id DESC"]
+    found = rows_of_texts(spark, small_dir, texts)
+    assert found[texts[0]] == found[texts[1]]  # each run makes new uuids
+    assert [(i, cells[0]) for i, cells in found[texts[1]]] == [(i, str(59 - i)) for i in range(60)]
+
+
 def test_cells_keep_values_as_json(spark, small_dir):
     sql = ("SELECT 5.0D, 1e22D, -1.25e-9D, CAST('NaN' AS DOUBLE), -0.0D, 2.50BD, 'a\"b', DATE'2026-01-31', TIMESTAMP'2026-01-31 00:00:00 UTC', NULL, true, 12345678.9D")
     (_, cells), = rows_of_texts(spark, small_dir, [sql])[sql]
